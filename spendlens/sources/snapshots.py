@@ -1,0 +1,53 @@
+"""Versioned table snapshots in a shared folder.
+
+Parquet files cannot be updated in place, so every change to a table is
+written as a new folder and committed by a small marker written last. A run
+is identified by a caller-chosen run id: rerunning a committed run returns
+the committed folder instead of writing again, and a run stopped before its
+marker is simply written again. Inputs are never overwritten.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+COMMIT_MARKER = "_commit"
+
+
+class SnapshotStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def folder(self, table: str, run_id: str) -> str:
+        return f"{self.root}/{table}/run={run_id}"
+
+    def commit_info(self, table: str, run_id: str) -> dict | None:
+        try:
+            rows = self.spark.read.json(f"{self.folder(table, run_id)}/{COMMIT_MARKER}").collect()
+        except AnalysisException:
+            return None
+        return json.loads(rows[0]["meta"]) if rows else None
+
+    def write(self, table: str, run_id: str, df: DataFrame, meta: dict | None = None,
+              partition_by: list[str] | None = None) -> str:
+        """Write `df` as the snapshot of `table` for `run_id` unless already committed."""
+        folder = self.folder(table, run_id)
+        if self.commit_info(table, run_id) is not None:
+            return folder
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{folder}/data")
+        marker = self.spark.createDataFrame([(json.dumps(meta or {}),)], "meta string")
+        marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{COMMIT_MARKER}")
+        return folder
+
+    def read(self, table: str, run_id: str, schema=None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(f"{self.folder(table, run_id)}/data")
