@@ -154,3 +154,9 @@ def drift_history(spark: SparkSession, root: str) -> DataFrame:
 
 def distribution_shift(spark: SparkSession, root: str) -> DataFrame:
     return D.distribution_shift(_pairs(spark, root))
+
+
+def excess_attempt_audit(spark: SparkSession, root: str) -> DataFrame:
+    from spendlens.operators.attempts import audit_events
+
+    return audit_events(read_table(spark, root, "attempts"))

@@ -60,3 +60,32 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.conf.set(WORK_DIR_KEY, fallback)
         spark.sparkContext.setCheckpointDir(fallback)
     return work_dir(spark)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that lack it.
+
+    Grouped Arrow steps run library functions on executors; when the package
+    is not installed there, a zip of it is added to the session's Python files.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="spendlens-"), "spendlens.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
