@@ -72,18 +72,28 @@ def _per_pack(keys, fn, out_cols, pack_size):
     return run
 
 
+def _task_count(df: DataFrame, partitions: int | None) -> int:
+    # An explicit count: adaptive execution would otherwise merge a small input
+    # (a few thousand compute-heavy groups) into one or two tasks.
+    if partitions:
+        return partitions
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                schema: StructType, order: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Apply `fn` to each group of rows sharing `keys` (rows sorted by `order`)."""
-    parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    parted = df.repartition(_task_count(df, partitions), *keys)
     ordered = parted.sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(_per_group(list(keys), fn, [f.name for f in schema.fields]), schema)
 
 
 def map_group_packs(df: DataFrame, keys: Sequence[str], fn: Callable[[list[pd.DataFrame]], pd.DataFrame],
-                    schema: StructType, size_col: str, order: Sequence[str] = (), pack_size: int = 64) -> DataFrame:
+                    schema: StructType, size_col: str, order: Sequence[str] = (), pack_size: int = 64,
+                    partitions: int | None = None) -> DataFrame:
     """Like `map_groups`, but `fn` receives packs of up to `pack_size` groups of
     similar size (rows are sorted by `size_col` first), so that one vectorised
     call can serve many small groups."""
-    ordered = df.repartition(*keys).sortWithinPartitions(size_col, *keys, *order)
+    ordered = df.repartition(_task_count(df, partitions), *keys).sortWithinPartitions(size_col, *keys, *order)
     return ordered.mapInPandas(_per_pack(list(keys), fn, [f.name for f in schema.fields], pack_size), schema)
