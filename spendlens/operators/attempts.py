@@ -125,3 +125,136 @@ def audit_events(attempts: DataFrame, rules: Mapping = DEFAULT_RULES) -> DataFra
     events = limited_events(attempts, rules)
     ordered = events.repartition(*KEY).sortWithinPartitions(*KEY, "ts", "event_id")
     return ordered.mapInPandas(_scan(rules), AUDIT_SCHEMA)
+
+
+# --- exact audit with hot clients split by time ----------------------------------
+#
+# A window opened at s covers [s, s + L). Cut each (client, limiter) timeline
+# into chunks of C >= L. Whatever happened before a chunk, its effect on the
+# chunk is only which event first opens a new window there: the first event at
+# or after s + L, where s is the window open at the chunk's start. That event is
+# one of the chunk's "heads" (events in its first L, plus the first one after).
+# From a given head the rest of the chunk is fixed. So:
+#   1. per chunk, in parallel: for every head, the window open at the chunk's end;
+#   2. per client: walk the chunks in order, picking the head from the carried
+#      window (a table about L/C the size of the events);
+#   3. per chunk, in parallel: number the events from the chosen head.
+
+CHUNK_SECONDS = 86400
+
+_HEADS_SCHEMA = T.StructType([
+    T.StructField("client_ip", T.StringType()), T.StructField("limiter", T.StringType()),
+    T.StructField("chunk", T.LongType()), T.StructField("events", T.LongType()),
+    T.StructField("head", T.LongType()), T.StructField("head_ts", T.LongType()),
+    T.StructField("exit_start", T.LongType()), T.StructField("exit_count", T.LongType()),
+])
+_ENTRY_SCHEMA = T.StructType([
+    T.StructField("client_ip", T.StringType()), T.StructField("limiter", T.StringType()),
+    T.StructField("chunk", T.LongType()), T.StructField("entry_start", T.LongType()),
+    T.StructField("entry_count", T.LongType()), T.StructField("head", T.LongType()),
+])
+
+
+def _chains(ts: np.ndarray, heads: np.ndarray, length: int):
+    """For each head index, the start and size of the last window when windows
+    are opened from that head to the end of `ts` (sorted)."""
+    m = len(ts)
+    cur = heads.copy()
+    last_start = np.where(cur < m, ts[np.minimum(cur, m - 1)], -1)
+    last_count = np.zeros(len(heads), dtype=np.int64)
+    live = cur < m
+    while live.any():
+        nxt = np.searchsorted(ts, ts[cur[live]] + length, side="left")
+        last_start[live] = ts[cur[live]]
+        last_count[live] = nxt - cur[live]
+        cur[live] = nxt
+        live = cur < m
+    return last_start, last_count
+
+
+def _chunk_heads(rules, chunk_seconds):
+    limits = {name: length * 1_000_000 for name, (_, _, length) in rules.items()}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        length = limits[pdf["limiter"].iat[0]]
+        ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+        start = int(pdf["chunk"].iat[0]) * chunk_seconds * 1_000_000
+        inside = int(np.searchsorted(ts, start + length, side="left"))
+        heads = np.arange(min(inside + 1, len(ts)))
+        exit_start, exit_count = _chains(ts, heads, length)
+        return pd.DataFrame({"client_ip": pdf["client_ip"].iat[0], "limiter": pdf["limiter"].iat[0],
+                             "chunk": pdf["chunk"].iat[0], "events": len(ts), "head": heads,
+                             "head_ts": ts[heads], "exit_start": exit_start, "exit_count": exit_count})
+
+    return run
+
+
+def _resolve(rules):
+    limits = {name: length * 1_000_000 for name, (_, _, length) in rules.items()}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        length = limits[pdf["limiter"].iat[0]]
+        rows = []
+        start, count = None, 0
+        for chunk, part in pdf.groupby("chunk", sort=True):
+            head_ts = part["head_ts"].to_numpy()
+            threshold = -np.inf if start is None else start + length
+            pick = int(np.searchsorted(head_ts, threshold, side="left"))
+            entry = (start if start is not None else -1, count)
+            if pick >= len(part):
+                head = int(part["events"].iat[0])  # every event joins the carried window
+                count += head
+            else:
+                row = part.iloc[pick]
+                head = int(row["head"])
+                start, count = int(row["exit_start"]), int(row["exit_count"])
+            rows.append((pdf["client_ip"].iat[0], pdf["limiter"].iat[0], chunk, entry[0], entry[1], head))
+        return pd.DataFrame(rows, columns=[f.name for f in _ENTRY_SCHEMA.fields])
+
+    return run
+
+
+def _number_chunk(rules):
+    limits = {name: (limit, length * 1_000_000) for name, (_, limit, length) in rules.items()}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        limit, length = limits[pdf["limiter"].iat[0]]
+        ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+        n = len(ts)
+        head = int(pdf["head"].iat[0])
+        starts = np.empty(n, dtype=np.int64)
+        positions = np.empty(n, dtype=np.int64)
+        starts[:head] = pdf["entry_start"].iat[0]
+        positions[:head] = pdf["entry_count"].iat[0] + np.arange(1, head + 1)
+        i = head
+        while i < n:
+            j = int(np.searchsorted(ts, ts[i] + length, side="left"))
+            starts[i:j] = ts[i]
+            positions[i:j] = np.arange(1, j - i + 1)
+            i = j
+        out = pdf[["event_id", "client_ip", "limiter", "ts"]].copy()
+        out["window_start"] = starts.astype("datetime64[us]")
+        out["position"] = positions.astype("int32")
+        out["flagged"] = positions > limit
+        return out
+
+    return run
+
+
+def audit_events_split(attempts: DataFrame, rules: Mapping = DEFAULT_RULES,
+                       chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Same result as `audit_events`, with each client's timeline cut into
+    time chunks processed in parallel; only a small per-chunk summary is
+    walked in order per client."""
+    from spendlens.operators.grouped import map_groups
+
+    if any(length > chunk_seconds for _, _, length in rules.values()):
+        raise ValueError("chunks must be at least as long as every window")
+    events = limited_events(attempts, rules).withColumn(
+        "chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).cast("long"))
+    chunk_key = [*KEY, "chunk"]
+    heads = map_groups(events, chunk_key, _chunk_heads(rules, chunk_seconds), _HEADS_SCHEMA,
+                       order=["ts", "event_id"])
+    entries = map_groups(heads, KEY, _resolve(rules), _ENTRY_SCHEMA, order=["chunk", "head"])
+    joined = events.join(entries, chunk_key)
+    return map_groups(joined, chunk_key, _number_chunk(rules), AUDIT_SCHEMA, order=["ts", "event_id"])
