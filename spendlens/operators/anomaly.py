@@ -128,10 +128,67 @@ def nearest_neighbours(points: DataFrame, k_max: int = 20, block_rows: int = 409
     return ranked.select(K, "p", "o", "d", "r", k.alias("k"))
 
 
+LOF_SCHEMA = T.StructType([T.StructField(K, T.LongType()), T.StructField("month", T.DateType()),
+                           T.StructField("category", T.StringType()), T.StructField("lof_score", T.DoubleType()),
+                           T.StructField("lof_anomaly", T.BooleanType())])
+
+
+def lof_local(x: np.ndarray, k_max: int = 20, contamination: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+    """LOF scores and flags for one account's points (rows in tie-break order)."""
+    n = len(x)
+    if n < 2:
+        return np.full(n, np.nan), np.zeros(n, dtype=bool)
+    k = min(k_max, n - 1)
+    d = np.sqrt(np.maximum(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2), 0.0))
+    np.fill_diagonal(d, np.inf)
+    nbr = np.lexsort((np.broadcast_to(np.arange(n), d.shape), d), axis=1)[:, :k]
+    rows = np.arange(n)[:, None]
+    nd = d[rows, nbr]
+    kdist = nd[:, -1]
+    reach = np.maximum(nd, kdist[nbr])
+    lrd = 1.0 / (reach.mean(axis=1) + 1e-10)
+    lof_train = lrd[nbr].mean(axis=1) / lrd
+    offset = np.percentile(-lof_train, contamination * 100)
+    # Scoring a training row finds the row itself first: p plus its k-1 nearest others.
+    reach_own = np.concatenate([kdist[:, None], reach[:, :k - 1]], axis=1)
+    lrd_own = 1.0 / (reach_own.mean(axis=1) + 1e-10)
+    mean_lrd = np.concatenate([lrd[:, None], lrd[nbr[:, :k - 1]]], axis=1).mean(axis=1)
+    score = -(mean_lrd / lrd_own) - offset
+    return score, score < np.percentile(score, contamination * 100)
+
+
+def _lof_group(cols, k_max, contamination):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[list(cols)].to_numpy(dtype=np.float64)
+        score, flag = lof_local(x, k_max, contamination)
+        out = pdf[[K, "month", "category"]].copy()
+        out["lof_score"] = score
+        out["lof_anomaly"] = flag
+        return out
+
+    return run
+
+
 def lof_scores(points: DataFrame, cols=Z, k_max: int = 20, contamination: float = 0.05,
                block_rows: int = 4096) -> DataFrame:
     """Local outlier factor of each point, scored as a novelty model over its
-    own training rows: lower is more anomalous. Adds lof_score, lof_anomaly."""
+    own training rows: lower is more anomalous. Adds lof_score, lof_anomaly.
+
+    Accounts with at most `block_rows` cells are scored in one NumPy step
+    each. Larger ones use the blocked neighbour search and join-and-aggregate
+    passes, so no task ever holds more than two blocks of one account.
+    """
+    sized = (points.select(*CELL, *cols).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(K)))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    small = map_groups(sized.filter(F.col("_n") <= block_rows), [K], _lof_group(cols, k_max, contamination),
+                       LOF_SCHEMA, order=["month", "category"])
+    large_rows = sized.filter(F.col("_n") > block_rows)
+    if large_rows.limit(1).count() == 0:
+        return small
+    return small.unionByName(_lof_blocked(large_rows.drop("_n"), cols, k_max, contamination, block_rows))
+
+
+def _lof_blocked(points: DataFrame, cols, k_max: int, contamination: float, block_rows: int) -> DataFrame:
     # Both are read by several branches below; keeping them avoids rerunning
     # the feature pipeline and the neighbour search for each branch.
     pts = _with_point_ids(points, cols).persist(StorageLevel.MEMORY_AND_DISK)
@@ -291,43 +348,64 @@ def train_autoencoders(xs: list[np.ndarray], seeds: list[int], epochs: int = 200
     for _ in range(epochs):
         if not active.any():
             break
-        perm = np.full((count, width), -1)
-        for a in range(count):
-            perm[a, :ns[a]] = rngs[a].permutation(ns[a])
-        loss_sum = np.zeros(count)
-        for s in range(steps_per_epoch):
-            idx = perm[:, s * batch:(s + 1) * batch]
-            valid = idx >= 0
-            live = active & valid.any(axis=1)
-            if not live.any():
-                continue
-            xb = data[rows, np.maximum(idx, 0)] * valid[..., None]
-            acts = forward(xb)
+        # Only models still training take part; stopped ones keep their weights.
+        idx = np.flatnonzero(active)
+        sub = [p[idx] for p in params]
+        sub_m = [a[idx] for a in m]
+        sub_v = [a[idx] for a in v]
+        sub_t = t[idx]
+        sub_ns = ns[idx]
+        sub_nb = nb[idx]
+        count_a = len(idx)
+        steps = int(sub_nb.max())
+        perm = np.full((count_a, steps * batch), -1)
+        for a_pos, a in enumerate(idx):
+            perm[a_pos, :sub_ns[a_pos]] = rngs[a].permutation(sub_ns[a_pos])
+        sub_data = data[idx]
+        rows_a = np.arange(count_a)[:, None]
+        loss_sum = np.zeros(count_a)
+        for s_i in range(steps):
+            pos = perm[:, s_i * batch:(s_i + 1) * batch]
+            valid = pos >= 0
+            live = valid.any(axis=1)
+            xb = sub_data[rows_a, np.maximum(pos, 0)] * valid[..., None]
+            acts = [xb]
+            h = xb
+            for li in range(4):
+                h = h @ sub[2 * li] + sub[2 * li + 1][:, None, :]
+                if li < 3:
+                    h = np.maximum(h, 0.0)
+                acts.append(h)
             cnt = np.maximum(valid.sum(axis=1), 1) * d
             diff = (acts[-1] - xb) * valid[..., None]
             loss_sum += np.where(live, (diff ** 2).sum(axis=(1, 2)) / cnt, 0.0)
             g = 2.0 * diff / cnt[:, None, None]
-            grads = [None] * len(params)
+            grads = [None] * len(sub)
             for li in range(3, -1, -1):
                 grads[2 * li] = acts[li].transpose(0, 2, 1) @ g
                 grads[2 * li + 1] = g.sum(axis=1)
                 if li > 0:
-                    g = (g @ params[2 * li].transpose(0, 2, 1)) * (acts[li] > 0)
-            t = t + live
-            tc = np.maximum(t, 1)
+                    g = (g @ sub[2 * li].transpose(0, 2, 1)) * (acts[li] > 0)
+            sub_t = sub_t + live
+            tc = np.maximum(sub_t, 1)
             for pi, gr in enumerate(grads):
-                mask = live.reshape((count,) + (1,) * (gr.ndim - 1))
-                m[pi] = np.where(mask, b1 * m[pi] + (1 - b1) * gr, m[pi])
-                v[pi] = np.where(mask, b2 * v[pi] + (1 - b2) * gr * gr, v[pi])
+                mask = live.reshape((count_a,) + (1,) * (gr.ndim - 1))
+                sub_m[pi] = np.where(mask, b1 * sub_m[pi] + (1 - b1) * gr, sub_m[pi])
+                sub_v[pi] = np.where(mask, b2 * sub_v[pi] + (1 - b2) * gr * gr, sub_v[pi])
                 corr1 = (1 - b1 ** tc).reshape(mask.shape)
                 corr2 = (1 - b2 ** tc).reshape(mask.shape)
-                update = lr * (m[pi] / corr1) / (np.sqrt(v[pi] / corr2) + eps)
-                params[pi] = params[pi] - np.where(mask, update, 0.0)
-        epoch_loss = loss_sum / nb
-        improved = active & (epoch_loss < best)
-        best = np.where(improved, epoch_loss, best)
-        stall = np.where(improved, 0, stall + active)
-        active = active & (stall < patience)
+                update = lr * (sub_m[pi] / corr1) / (np.sqrt(sub_v[pi] / corr2) + eps)
+                sub[pi] = sub[pi] - np.where(mask, update, 0.0)
+        for pi in range(len(params)):
+            params[pi][idx] = sub[pi]
+            m[pi][idx] = sub_m[pi]
+            v[pi][idx] = sub_v[pi]
+        t[idx] = sub_t
+        epoch_loss = loss_sum / sub_nb
+        improved = epoch_loss < best[idx]
+        best[idx] = np.where(improved, epoch_loss, best[idx])
+        stall[idx] = np.where(improved, 0, stall[idx] + 1)
+        active[idx] = stall[idx] < patience
     recon = forward(data)[-1]
     return [((recon[a, :ns[a]] - xs[a]) ** 2).mean(axis=1) for a in range(count)]
 

@@ -58,10 +58,15 @@ def _per_group(keys, fn, out_cols, flush_rows=20000):
     return run
 
 
-def _per_pack(keys, fn, out_cols, pack_size):
+def _per_pack(keys, fn, out_cols, pack_size, size_ratio):
     def run(batches):
         pack = []
         for group in _groups(batches, keys):
+            # Groups arrive smallest first; a much larger group starts a new
+            # pack so that small groups do not wait for its extra steps.
+            if pack and len(group) > size_ratio * len(pack[0]):
+                yield fn(pack)[out_cols]
+                pack = []
             pack.append(group)
             if len(pack) >= pack_size:
                 yield fn(pack)[out_cols]
@@ -91,9 +96,9 @@ def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame],
 
 def map_group_packs(df: DataFrame, keys: Sequence[str], fn: Callable[[list[pd.DataFrame]], pd.DataFrame],
                     schema: StructType, size_col: str, order: Sequence[str] = (), pack_size: int = 64,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, size_ratio: float = 2.0) -> DataFrame:
     """Like `map_groups`, but `fn` receives packs of up to `pack_size` groups of
     similar size (rows are sorted by `size_col` first), so that one vectorised
     call can serve many small groups."""
     ordered = df.repartition(_task_count(df, partitions), *keys).sortWithinPartitions(size_col, *keys, *order)
-    return ordered.mapInPandas(_per_pack(list(keys), fn, [f.name for f in schema.fields], pack_size), schema)
+    return ordered.mapInPandas(_per_pack(list(keys), fn, [f.name for f in schema.fields], pack_size, size_ratio), schema)
