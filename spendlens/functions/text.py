@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# `trim` only removes ASCII spaces; this strips every Unicode white-space
-# character (tabs, newlines, no-break and ideographic spaces) at both ends.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, Ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic spaces.
+# `trim` alone removes only the ASCII space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # Concept rules for expense descriptions, checked in this order; the first key
 # found anywhere in the lower-cased, trimmed text replaces the whole text.
@@ -24,7 +28,8 @@ DEFAULT_CONCEPT_RULES: tuple[tuple[str, str], ...] = (
 
 
 def unicode_trim(col: Column) -> Column:
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Removes Unicode white space at both ends (no regular expression)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def concept_of(col: Column, rules: Sequence[tuple[str, str]] = DEFAULT_CONCEPT_RULES,

@@ -300,7 +300,7 @@ def ocsvm_scores(points: DataFrame, cols=Z, nu: float = 0.05) -> DataFrame:
 # --- autoencoder ------------------------------------------------------------
 
 def train_autoencoders(xs: list[np.ndarray], seeds: list[int], epochs: int = 200, batch: int = 32,
-                       lr: float = 1e-3, patience: int = 10) -> list[np.ndarray]:
+                       lr: float = 1e-3, patience: int = 10, return_weights: bool = False):
     """Fit one d -> 2e -> e -> 2e -> d ReLU autoencoder per matrix in `xs`
     (e = max(4, d // 2)) with Adam on mean squared error, all at once.
 
@@ -407,7 +407,28 @@ def train_autoencoders(xs: list[np.ndarray], seeds: list[int], epochs: int = 200
         stall[idx] = np.where(improved, 0, stall[idx] + 1)
         active[idx] = stall[idx] < patience
     recon = forward(data)[-1]
-    return [((recon[a, :ns[a]] - xs[a]) ** 2).mean(axis=1) for a in range(count)]
+    errors = [((recon[a, :ns[a]] - xs[a]) ** 2).mean(axis=1) for a in range(count)]
+    if return_weights:
+        return errors, [np.concatenate([p[a].ravel() for p in params]) for a in range(count)]
+    return errors
+
+
+def autoencoder_errors(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Reconstruction errors of rows `x` under stored flat weights."""
+    d = x.shape[1]
+    e = max(4, d // 2)
+    sizes = [d, 2 * e, e, 2 * e, d]
+    h = x
+    offset = 0
+    for li, (a, b) in enumerate(zip(sizes[:-1], sizes[1:])):
+        w = weights[offset:offset + a * b].reshape(a, b)
+        offset += a * b
+        bias = weights[offset:offset + b]
+        offset += b
+        h = h @ w + bias
+        if li < 3:
+            h = np.maximum(h, 0.0)
+    return ((h - x) ** 2).mean(axis=1)
 
 
 AE_SCHEMA = T.StructType([T.StructField(K, T.LongType()), T.StructField("month", T.DateType()),
@@ -438,6 +459,90 @@ def autoencoder_scores(points: DataFrame, cols=Z, z: float = 3.0, epochs: int =
     return scored.repartition(K).withColumn("ae_anomaly", F.coalesce(F.col("ae_mse") > cut, F.lit(False)))
 
 
+# --- fitted detectors as stored rows ------------------------------------------------
+
+MODEL_SCHEMA = T.StructType([T.StructField(K, T.LongType()), T.StructField("kind", T.StringType()),
+                             T.StructField("params", T.ArrayType(T.DoubleType()))])
+
+
+def _ocsvm_model(cols, nu):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame | None:
+        if len(pdf) < 2:
+            return None
+        x = pdf[list(cols)].to_numpy(dtype=np.float64)
+        alpha, rho, gamma, _ = ocsvm_dual(x, nu)
+        sv = alpha > 1e-12
+        params = np.concatenate([[gamma, rho, sv.sum(), x.shape[1]], alpha[sv], x[sv].ravel()])
+        return pd.DataFrame({K: [pdf[K].iat[0]], "kind": ["ocsvm"], "params": [params]})
+
+    return run
+
+
+def ocsvm_models(points: DataFrame, cols=Z, nu: float = 0.05) -> DataFrame:
+    """One row per account: gamma, rho, support-vector weights and vectors."""
+    return map_groups(points.select(*CELL, *cols), [K], _ocsvm_model(cols, nu), MODEL_SCHEMA,
+                      order=["month", "category"])
+
+
+def _ae_model_pack(cols, epochs, z):
+    def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
+        xs = [g[list(cols)].to_numpy(dtype=np.float64) for g in groups]
+        seeds = [int(g[K].iat[0]) % (2 ** 32) for g in groups]
+        errors, weights = train_autoencoders(xs, seeds, epochs=epochs, return_weights=True)
+        rows = []
+        for g, err, w in zip(groups, errors, weights):
+            threshold = err.mean() + z * err.std()
+            rows.append((g[K].iat[0], "autoencoder", np.concatenate([[threshold], w])))
+        return pd.DataFrame(rows, columns=[K, "kind", "params"])
+
+    return run
+
+
+def autoencoder_models(points: DataFrame, cols=Z, z: float = 3.0, epochs: int = 200) -> DataFrame:
+    """One row per account: the flag threshold, then the flat network weights."""
+    sized = points.select(*CELL, *cols).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(K)))
+    return map_group_packs(sized, [K], _ae_model_pack(cols, epochs, z), MODEL_SCHEMA, "_n",
+                           order=["month", "category"])
+
+
+STORED_SCORE_SCHEMA = T.StructType([T.StructField(K, T.LongType()), T.StructField("month", T.DateType()),
+                                    T.StructField("category", T.StringType()), T.StructField("kind", T.StringType()),
+                                    T.StructField("score", T.DoubleType()), T.StructField("flag", T.BooleanType())])
+
+
+def _score_stored(cols):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame | None:
+        params = np.asarray(pdf["params"].iat[0], dtype=np.float64)
+        kind = pdf["kind"].iat[0]
+        x = pdf[list(cols)].to_numpy(dtype=np.float64)
+        out = pdf[[K, "month", "category", "kind"]].copy()
+        if kind == "ocsvm":
+            gamma, rho, n_sv, d = params[0], params[1], int(params[2]), int(params[3])
+            alpha = params[4:4 + n_sv]
+            sv = params[4 + n_sv:].reshape(n_sv, d)
+            sq = ((x[:, None, :] - sv[None, :, :]) ** 2).sum(axis=2)
+            out["score"] = np.exp(-gamma * sq) @ alpha - rho
+            out["flag"] = False
+        else:
+            err = autoencoder_errors(x, params[1:])
+            out["score"] = err
+            out["flag"] = err > params[0]
+        return out
+
+    return run
+
+
+def score_from_store(points: DataFrame, models: DataFrame, cols=Z) -> DataFrame:
+    """Score cells with stored detectors, without refitting.
+
+    One-class SVM rows give the raw score (flag thresholds are percentiles of
+    the scored cells and are applied by the caller); autoencoder rows give the
+    error and the stored-threshold flag.
+    """
+    joined = points.select(*CELL, *cols).join(models.select(K, "kind", "params"), K)
+    return map_groups(joined, [K, "kind"], _score_stored(cols), STORED_SCORE_SCHEMA, order=["month", "category"])
+
+
 # --- simple rules, votes and report datasets -----------------------------------
 
 def amount_sigma_outliers(panel: DataFrame, z: float = 3.0) -> DataFrame:

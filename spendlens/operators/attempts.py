@@ -24,6 +24,9 @@ DEFAULT_RULES: Mapping[str, tuple[tuple[str, ...], int, int]] = {
     "password_reset": (("verify", "resetPassword"), 3, 60 * 60),
 }
 
+# Length of the time chunks that split a busy key (at least every window's length).
+CHUNK_SECONDS = 86400
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("client_ip", T.StringType()),
@@ -116,15 +119,32 @@ def limited_events(attempts: DataFrame, rules: Mapping = DEFAULT_RULES) -> DataF
             .select("event_id", "client_ip", "limiter", "ts"))
 
 
-def audit_events(attempts: DataFrame, rules: Mapping = DEFAULT_RULES) -> DataFrame:
+def scan_audit(events: DataFrame, rules: Mapping = DEFAULT_RULES) -> DataFrame:
+    """Windows by one sorted, streaming pass per partition of (client, limiter) keys."""
+    ordered = events.repartition(*KEY).sortWithinPartitions(*KEY, "ts", "event_id")
+    return ordered.mapInPandas(_scan(rules), AUDIT_SCHEMA)
+
+
+def audit_events(attempts: DataFrame, rules: Mapping = DEFAULT_RULES, hot_key_events: int = 1_000_000,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """One row per distinct event under a limiter, with its window and flag.
 
-    Events are hash-partitioned by (client, limiter) and sorted inside each
-    partition; one streaming pass per partition assigns windows.
+    Keys with at most `hot_key_events` events are scanned in one sorted pass
+    per partition. Busier keys (a flooding client) are cut into time chunks
+    that run in parallel (`split_audit`). The hot-key list comes from a
+    partially aggregated count; it holds at most total events / threshold keys,
+    which bounds what is broadcast.
     """
     events = limited_events(attempts, rules)
-    ordered = events.repartition(*KEY).sortWithinPartitions(*KEY, "ts", "event_id")
-    return ordered.mapInPandas(_scan(rules), AUDIT_SCHEMA)
+    counts = events.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_events"))
+    hot = counts.filter(F.col("_events") > hot_key_events).select(*KEY)
+    if hot.limit(1).count() == 0:
+        return scan_audit(events, rules)
+    hot_b = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    tagged = events.join(hot_b, KEY, "left")
+    cold = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    busy = tagged.filter(F.col("_hot")).drop("_hot")
+    return scan_audit(cold, rules).unionByName(split_audit(busy, rules, chunk_seconds))
 
 
 # --- exact audit with hot clients split by time ----------------------------------
@@ -140,7 +160,6 @@ def audit_events(attempts: DataFrame, rules: Mapping = DEFAULT_RULES) -> DataFra
 #      window (a table about L/C the size of the events);
 #   3. per chunk, in parallel: number the events from the chosen head.
 
-CHUNK_SECONDS = 86400
 
 _HEADS_SCHEMA = T.StructType([
     T.StructField("client_ip", T.StringType()), T.StructField("limiter", T.StringType()),
@@ -243,14 +262,19 @@ def _number_chunk(rules):
 
 def audit_events_split(attempts: DataFrame, rules: Mapping = DEFAULT_RULES,
                        chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Same result as `audit_events`, with each client's timeline cut into
-    time chunks processed in parallel; only a small per-chunk summary is
-    walked in order per client."""
+    """The audit with every key cut into time chunks (see `split_audit`)."""
+    return split_audit(limited_events(attempts, rules), rules, chunk_seconds)
+
+
+def split_audit(events: DataFrame, rules: Mapping = DEFAULT_RULES, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Same result as the scan, with each key's timeline cut into time chunks
+    processed in parallel; only a small per-chunk summary is walked in order
+    per key."""
     from spendlens.operators.grouped import map_groups
 
     if any(length > chunk_seconds for _, _, length in rules.values()):
         raise ValueError("chunks must be at least as long as every window")
-    events = limited_events(attempts, rules).withColumn(
+    events = events.withColumn(
         "chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).cast("long"))
     chunk_key = [*KEY, "chunk"]
     heads = map_groups(events, chunk_key, _chunk_heads(rules, chunk_seconds), _HEADS_SCHEMA,

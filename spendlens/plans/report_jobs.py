@@ -34,8 +34,7 @@ def analysis_sections(expenses: DataFrame, budgets: DataFrame, vectors: DataFram
     points = A.standardized_features(expenses, budgets)
     votes = A.combine_votes(A.lof_scores(points), A.ocsvm_scores(points), A.autoencoder_scores(points), points)
     scored = P.months_in_range(votes.join(panel.select(*P.CELL, "amount"), P.CELL), from_date, to_date)
-    forecasts = R.best_forecast(R.model_scores(R.fitted_predictions(panel, budgets)))
-    hist = panel.groupBy(*R.SERIES).agg(F.avg("amount").alias("history_mean"))
+    forecasts = R.with_history_mean(R.best_forecast(R.model_scores(R.fitted_predictions(panel, budgets))), panel)
     pairs = D.distribution_pairs(panel, to_date)
     pts = C.vector_points(vectors)
     return {
@@ -43,7 +42,7 @@ def analysis_sections(expenses: DataFrame, budgets: DataFrame, vectors: DataFram
         "anomalies": scored,
         "anomaly_timeline": A.anomaly_timeline(scored),
         "budget_metrics": B.budget_metrics(panel, budgets),
-        "forecasts": forecasts.join(hist, R.SERIES, "left"),
+        "forecasts": forecasts,
         "clusters": C.kmeans_clusters(pts),
         "concept_summary": C.cluster_summary(
             C.weak_members(pts).withColumn("cluster", F.when(F.col("weak"), F.lit("-1")).otherwise(F.col("label")))),
@@ -74,24 +73,38 @@ def spending_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     return write_report(sections, f"{work_dir(spark)}/reports/{rid}")
 
 
-def forecast_model_store(spark: SparkSession, root: str) -> DataFrame:
-    """Per-account scalers and per-series chosen regressors, keyed by account, kind and category."""
-    expenses, budgets = read_table(spark, root, "expenses"), read_table(spark, root, "budgets")
-    feats = A.anomaly_features(expenses, budgets)
+def model_store_rows(expenses: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Fitted scalers, detectors and chosen regressors as rows keyed by
+    (account_id, kind, category); `params` holds the numbers a later run needs
+    to score without refitting (regressors keep their name, holdout score,
+    features and next-month prediction)."""
+    feats = A.anomaly_features(expenses, budgets).repartition("account_id")
     scaler = feats.groupBy("account_id").agg(
         F.array(*[F.avg(F.col(c).cast("double")) for c in A.FEATURES]).alias("_mean"),
         F.array(*[F.stddev_pop(F.col(c).cast("double")) for c in A.FEATURES]).alias("_sd"))
-    scalers = scaler.select("account_id", F.lit("scaler").alias("kind"), F.lit(None).cast("string").alias("category"),
-                            F.lit(None).cast("string").alias("model"), F.lit(None).cast("double").alias("score"),
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    z_names = F.array(*[F.lit(c) for c in A.Z])
+    scalers = scaler.select("account_id", F.lit("scaler").alias("kind"), none_s.alias("category"),
+                            none_s.alias("model"), none_d.alias("score"),
                             F.array(*[F.lit(c) for c in A.FEATURES]).alias("features"),
                             F.concat("_mean", "_sd").alias("params"))
+    points = A.standardize(feats).select(*P.CELL, *A.Z)
+    detectors = A.ocsvm_models(points).unionByName(A.autoencoder_models(points))
+    detectors = detectors.select("account_id", "kind", none_s.alias("category"), F.col("kind").alias("model"),
+                                 none_d.alias("score"), z_names.alias("features"), "params")
     panel = P.monthly_panel(expenses)
     best = R.best_forecast(R.model_scores(R.fitted_predictions(panel, budgets)))
     regressors = best.select("account_id", F.lit("regressor").alias("kind"), "category", "model",
                              F.col("model_score").alias("score"),
                              F.array(*[F.lit(c) for c in R.FEATURES]).alias("features"),
                              F.array("predicted_amount").alias("params"))
+    return scalers.unionByName(detectors).unionByName(regressors)
+
+
+def forecast_model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Write the model rows as a snapshot under the work folder and read them back."""
     rid = hashlib.sha1(f"{root.rstrip('/')}|models".encode()).hexdigest()[:16]
     path = f"{work_dir(spark)}/models/{rid}"
-    scalers.unionByName(regressors).write.mode("overwrite").parquet(path)
+    rows = model_store_rows(read_table(spark, root, "expenses"), read_table(spark, root, "budgets"))
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -94,13 +94,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of one table stored under `root` as `<name>.<fmt>`."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               accounts: DataFrame | list[int] | None = None) -> DataFrame:
+    """Typed scan of one table stored under `root` as `<name>.<fmt>`.
+
+    With `accounts` (a list of ids or a DataFrame with `account_id`), only those
+    accounts' rows are kept: a list becomes a pushed-down IN filter, a
+    DataFrame a semi join.
+    """
+    from pyspark.sql import functions as F
+
     schema = SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(table_path(root, name))
-    return reader.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
+        df = reader.parquet(table_path(root, name))
+    else:
+        df = reader.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
+    if accounts is None:
+        return df
+    if isinstance(accounts, DataFrame):
+        return df.join(accounts.select("account_id"), "account_id", "left_semi")
+    return df.filter(F.col("account_id").isin(list(accounts)))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
