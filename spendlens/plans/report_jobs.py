@@ -56,14 +56,21 @@ def analysis_sections(expenses: DataFrame, budgets: DataFrame, vectors: DataFram
 
 
 def write_report(sections: dict[str, DataFrame], path: str, fmt: str = "parquet") -> DataFrame:
-    """Write each section to its own folder; returns (section, path, rows)."""
+    """Write each section to its own folder; returns (section, path, rows, status).
+
+    An empty section is still written (with its columns) and reported as
+    'empty', so a reader can tell "nothing found" from "not run".
+    """
     spark = next(iter(sections.values())).sparkSession
     rows = []
     for name, df in sections.items():
         target = f"{path}/{name}"
         df.write.mode("overwrite").format(fmt).save(target)
-        rows.append((name, target, spark.read.format(fmt).load(target).count()))
-    return spark.createDataFrame(rows, "section string, path string, rows long")
+        n = spark.read.format(fmt).load(target).count()
+        rows.append((name, target, n, "written" if n else "empty"))
+    index = spark.createDataFrame(rows, "section string, path string, rows long, status string")
+    index.coalesce(1).write.mode("overwrite").format(fmt).save(f"{path}/_index")
+    return index
 
 
 def spending_analysis_report(spark: SparkSession, root: str) -> DataFrame:
