@@ -68,3 +68,30 @@ def apply_changes(expenses: dict, changes: list[dict]) -> dict:
             row.update(date=date_rule(ch["date"]), amount=money_rule(ch["amount"]),
                        description=text_rule(ch["description"], 200), category=text_rule(ch["category"], 100))
     return table
+
+
+def budget_errors(row):
+    errs = []
+    if text_rule(row["category"], 100) is None:
+        errs.append("category")
+    a = row["amount"]
+    if not (a is None or a.strip(WHITE) == "" or money_rule(a, Decimal("0")) is not None):
+        errs.append("amount")
+    return errs
+
+
+def profile_errors(row):
+    errs = []
+    if text_rule(row["name"], 255) is None:
+        errs.append("name")
+    if row["gender"] not in ("Male", "Female", "Other"):
+        errs.append("gender")
+    if date_rule(row["date_of_birth"]) is None:
+        errs.append("date_of_birth")
+    return errs
+
+
+def phone_id(phone):
+    if phone is None or not (10 <= len(phone) <= 15) or not re.fullmatch(r"[+-]?[0-9]+", phone):
+        return None
+    return int(phone)
