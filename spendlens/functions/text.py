@@ -39,11 +39,15 @@ def concept_of(col: Column, rules: Sequence[tuple[str, str]] = DEFAULT_CONCEPT_R
     Without a match the result is the cleaned text itself, or `fallback` when
     one is given. Word boundaries are ignored on purpose.
     """
-    clean = unicode_trim(F.lower(col))
-    out = clean if fallback is None else fallback
-    for key, concept in reversed(list(rules)):
-        out = F.when(clean.contains(key), F.lit(concept)).otherwise(out)
-    return out
+    def first_rule(clean: Column) -> Column:
+        out = clean if fallback is None else fallback
+        for key, concept in reversed(list(rules)):
+            out = F.when(clean.contains(key), F.lit(concept)).otherwise(out)
+        return out
+
+    # Binding the cleaned text once (as the element of a one-item array) keeps
+    # the rule chain from recomputing it in every branch.
+    return F.transform(F.array(unicode_trim(F.lower(col))), first_rule)[0]
 
 
 def matched_concept(col: Column, rules: Sequence[tuple[str, str]] = DEFAULT_CONCEPT_RULES,
