@@ -82,29 +82,28 @@ def spending_analysis_report(spark: SparkSession, root: str) -> DataFrame:
 
 def model_store_rows(expenses: DataFrame, budgets: DataFrame) -> DataFrame:
     """Fitted scalers, detectors and chosen regressors as rows keyed by
-    (account_id, kind, category); `params` holds the numbers a later run needs
-    to score without refitting (regressors keep their name, holdout score,
-    features and next-month prediction)."""
+    (account_id, kind, category). `params` holds the numbers a later run needs
+    to score without refitting; regressor rows keep their name, holdout score,
+    features, [base, rate] and their trees (`operators.forecast.predict_from_store`)."""
     feats = A.anomaly_features(expenses, budgets).repartition("account_id")
     scaler = feats.groupBy("account_id").agg(
         F.array(*[F.avg(F.col(c).cast("double")) for c in A.FEATURES]).alias("_mean"),
         F.array(*[F.stddev_pop(F.col(c).cast("double")) for c in A.FEATURES]).alias("_sd"))
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     z_names = F.array(*[F.lit(c) for c in A.Z])
+    no_trees = F.lit(None).cast(R.tree_type())
     scalers = scaler.select("account_id", F.lit("scaler").alias("kind"), none_s.alias("category"),
                             none_s.alias("model"), none_d.alias("score"),
                             F.array(*[F.lit(c) for c in A.FEATURES]).alias("features"),
-                            F.concat("_mean", "_sd").alias("params"))
+                            F.concat("_mean", "_sd").alias("params"), no_trees.alias("trees"))
     points = A.standardize(feats).select(*P.CELL, *A.Z)
     detectors = A.ocsvm_models(points).unionByName(A.autoencoder_models(points))
     detectors = detectors.select("account_id", "kind", none_s.alias("category"), F.col("kind").alias("model"),
-                                 none_d.alias("score"), z_names.alias("features"), "params")
-    panel = P.monthly_panel(expenses)
-    best = R.best_forecast(R.model_scores(R.fitted_predictions(panel, budgets)))
-    regressors = best.select("account_id", F.lit("regressor").alias("kind"), "category", "model",
-                             F.col("model_score").alias("score"),
-                             F.array(*[F.lit(c) for c in R.FEATURES]).alias("features"),
-                             F.array("predicted_amount").alias("params"))
+                                 none_d.alias("score"), z_names.alias("features"), "params", no_trees.alias("trees"))
+    chosen = R.chosen_regressors(P.monthly_panel(expenses), budgets)
+    regressors = chosen.select("account_id", F.lit("regressor").alias("kind"), "category", "model", "score",
+                               F.array(*[F.lit(c) for c in R.FEATURES]).alias("features"),
+                               F.array("base", "rate").alias("params"), "trees")
     return scalers.unionByName(detectors).unionByName(regressors)
 
 
