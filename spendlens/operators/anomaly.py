@@ -178,11 +178,15 @@ def lof_scores(points: DataFrame, cols=Z, k_max: int = 20, contamination: float
     each. Larger ones use the blocked neighbour search and join-and-aggregate
     passes, so no task ever holds more than two blocks of one account.
     """
-    # Written once to the session's checkpoint folder: the size check and both
-    # paths read it without recomputing the feature pipeline, and the saved
-    # copy survives the loss of an executor.
-    sized = (points.select(*CELL, *cols).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(K)))
-             .checkpoint())
+    # Written once to the session's checkpoint folder (kept in the cache when
+    # the session has none): the size check and both paths read it without
+    # recomputing the feature pipeline, and the saved copy survives the loss
+    # of an executor.
+    sized = points.select(*CELL, *cols).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(K)))
+    if points.sparkSession.sparkContext.getCheckpointDir():
+        sized = sized.checkpoint()
+    else:
+        sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
     small = map_groups(sized.filter(F.col("_n") <= block_rows), [K], _lof_group(cols, k_max, contamination),
                        LOF_SCHEMA, order=["month", "category"])
     large_rows = sized.filter(F.col("_n") > block_rows)
