@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from spendlens.operators import panel as P
 from spendlens.operators.budgets import budget_metrics
-from spendlens.operators.grouped import map_group_packs, map_groups
+from spendlens.operators.grouped import map_group_packs, map_groups, materialize
 from spendlens.operators.panel import CELL, K
 
 FEATURES = ["month_index", "days_in_month", "pct_share", "weekend_ratio", "roc_prev",
@@ -182,11 +182,7 @@ def lof_scores(points: DataFrame, cols=Z, k_max: int = 20, contamination: float
     # the session has none): the size check and both paths read it without
     # recomputing the feature pipeline, and the saved copy survives the loss
     # of an executor.
-    sized = points.select(*CELL, *cols).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(K)))
-    if points.sparkSession.sparkContext.getCheckpointDir():
-        sized = sized.checkpoint()
-    else:
-        sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
+    sized = materialize(points.select(*CELL, *cols).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(K))))
     small = map_groups(sized.filter(F.col("_n") <= block_rows), [K], _lof_group(cols, k_max, contamination),
                        LOF_SCHEMA, order=["month", "category"])
     large_rows = sized.filter(F.col("_n") > block_rows)

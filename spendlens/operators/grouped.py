@@ -102,3 +102,14 @@ def map_group_packs(df: DataFrame, keys: Sequence[str], fn: Callable[[list[pd.Da
     call can serve many small groups."""
     ordered = df.repartition(_task_count(df, partitions), *keys).sortWithinPartitions(size_col, *keys, *order)
     return ordered.mapInPandas(_per_pack(list(keys), fn, [f.name for f in schema.fields], pack_size, size_ratio), schema)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once for several readers: to the session's checkpoint folder
+    (cutting lineage, so it survives the loss of an executor), or into the
+    cache when the session names no checkpoint folder."""
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
