@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import bpe, quality_rules
+from spendlens.llm import bpe, byte_repeats, decontamination, near_duplicates, quality_rules
 from spendlens.llm.frames import stored
 from spendlens.llm.jobs import corpus_table
 
@@ -21,6 +21,33 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality_rules.judge(docs).filter("kept").select(*docs.columns)
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not in `dropped`; a document without an id stays."""
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return without(docs, stored(near_duplicates.near_duplicates(docs).filter("not kept")))
+
+
+def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut strings of 400 bytes that occur more than once out of the texts.
+
+    A character that a cut splits goes as well. A text that was one long copy
+    stays as an empty document, and `n_chars` follows the text.
+    """
+    kept = byte_repeats.without_copies(docs, keep=docs.columns)
+    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")).otherwise(F.col("text"))
+    changed = kept.withColumn("text", text)
+    return changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that contain benchmark questions."""
+    return without(docs, stored(decontamination.contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))))
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids."""
     shared = bpe.tokenizer_spec(spark)
@@ -30,6 +57,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 STAGES = [
     ("quality rules", drop_low_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated bytes", cut_repeated_bytes),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("encode tokens", encode_tokens),
 ]
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import bpe, quality_rules, sharding
+from spendlens.llm import (bpe, byte_repeats, decontamination, html_text, near_duplicates, quality_rules, sharding,
+                           substring_dedup, text_quality, toxicity)
+from spendlens.llm.training import held_out
 from spendlens.sources.tables import table_path
 
 SHARDS = 24
@@ -51,3 +53,51 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shuffled_shards(documents, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents that contain benchmark questions, changed parameters included."""
+    return decontamination.contaminated(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def _scored(documents: DataFrame, unseen, score) -> DataFrame:
+    scored = documents.select("doc_id", unseen.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the labels stays unseen."""
+    documents, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    unseen = held_out(F.col("doc_id"), 4, 2)
+    return _scored(documents, unseen, toxicity.toxicity(documents, labels, unseen))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality; a fifth of the labels stays unseen."""
+    documents, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    unseen = held_out(F.col("doc_id"), 5, 0)
+    return _scored(documents, unseen, text_quality.quality(documents, labels, unseen))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the passages of 13 words or more that an earlier document holds."""
+    kept = substring_dedup.without_repeats(corpus_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs more than once."""
+    kept = byte_repeats.without_copies(corpus_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = corpus_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
