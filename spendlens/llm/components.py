@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.frames import stored
+from spendlens.llm.frames import discard, stored
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -38,6 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        edges = stored(_star(_star(edges, True), False))
+        edges, done = stored(_star(_star(edges, True), False)), edges
+        discard(done)
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     return edges.toDF("id", "component_id").union(roots)

@@ -21,6 +21,9 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_ROWS))
 
 
+_FOLDERS: dict[int, tuple[DataFrame, str]] = {}
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
@@ -30,10 +33,25 @@ def stored(df: DataFrame) -> DataFrame:
     """Write `df` to a new folder in the session's shared work folder and read it back.
 
     Several readers then share one computation, and the loss of an executor
-    costs nothing that was written. The folder goes when the program ends.
+    costs nothing that was written. The folder goes with `discard`, or when the
+    program ends.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    atexit.register(_delete, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[id(table)] = table, path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the folder of a `stored` table that nothing will read again."""
+    _delete(table.sparkSession, _FOLDERS.pop(id(table))[1])
+
+
+@atexit.register
+def _discard_all() -> None:
+    for table, _ in list(_FOLDERS.values()):
+        # Without its context a session can no longer reach the folder.
+        if table.sparkSession.sparkContext._jsc is not None:
+            discard(table)

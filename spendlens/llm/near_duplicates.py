@@ -6,14 +6,13 @@ one. The others are compared along random trees:
 
 * a tree puts documents that agree in one minwise token into one node;
 * documents of a small node are compared exhaustively, by sketches of 64 bytes;
-* a node that is too large branches: two further minwise tokens are chosen and
-  each deals the node's documents into new nodes. A linked pair stays together
-  in at least one branch with a probability that does not fall with the depth,
-  so `TREES` independent trees find practically every link (a pair right at the
-  threshold is missed by a tree in about one case of three);
+* a node that is too large branches: further minwise tokens are chosen (two the
+  first time, then one) and each deals the node's documents into new nodes. A
+  pair right at the threshold meets in a small node of a tree in two to three
+  cases of four, so `TREES` independent trees find practically every link;
 * near copies that no token separates are tied to one of them, the node's
   pivot, instead of being compared with each other. Every tree takes another
-  pivot, and only sketches that agree almost everywhere are tied.
+  pivot, and only sketches that largely agree are tied.
 
 Every candidate pair is then confirmed on the full sets of its two texts.
 """
@@ -42,6 +41,9 @@ MAX_DEPTH = 12
 # Sketch agreement: below the first value a pair cannot reach the threshold
 # (five standard deviations), above the second it is sure to.
 MAYBE, SURELY = 0.56, 0.95
+# Agreement from which a document is tied to a large node's pivot. A doubtful tie
+# costs one tree only, since every tree has another pivot.
+TIED = 0.85
 
 _FACTORS = np.random.default_rng(20240501).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -147,7 +149,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         rows = stored(rows.withColumn("tied", near & (F.col("id") != F.col("pivot.id"))).withColumn("pivot", F.col("pivot.id")))
         found.append(rows.filter("tied").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
         branches = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(depth), F.lit(n)), F.lit(TOKENS)).cast("int")
-                                       for n in range(2))))
+                                       for n in range(1 if depth else 2))))
         going = rows.filter("not tied").select("node", "id", "sketch", branches.alias("chosen"))
         going = going.join(sets.select("id", "tokens"), "id")
         level = stored(going.select(
@@ -165,7 +167,7 @@ def _near_pivot(one: Column, other: Column) -> Column:
             return pd.Series([], dtype=bool)
         left = np.frombuffer(b"".join(a), np.uint8).reshape(len(a), -1)
         right = np.frombuffer(b"".join(b), np.uint8).reshape(len(b), -1)
-        return pd.Series(agreement(left, right) >= SURELY)
+        return pd.Series(agreement(left, right) >= TIED)
 
     return run(one, other)
 

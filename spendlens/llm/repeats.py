@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.frames import bound_batches, stored
+from spendlens.llm.frames import bound_batches, discard, stored
 from spendlens.llm.shingles import mixed
 
 _BASE = 0x9E3779B97F4A7C15
@@ -101,11 +101,13 @@ def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size:
                 part = batch.iloc[at:at + 100]
                 yield _rows([blocks(units(t), size, seed) for t in part["text"]], part["id"].tolist(), ["seed", "block", "at", "n"])
 
-    found = stored(texts.mapInPandas(seeds, "id long, seed long, block long, at long, n long"))
+    every = stored(texts.mapInPandas(seeds, "id long, seed long, block long, at long, n long"))
+    shared = every.groupBy("seed").agg(F.count("*").alias("total")).filter("total > 1")
+    found = stored(every.join(shared, "seed"))
+    discard(every)
     place = F.struct("id", "at", "n")
-    different = found.groupBy("seed", "block").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    shared = found.groupBy("seed").agg(F.count("*").alias("total")).filter("total > 1")
-    different = stored(different.join(shared, "seed"))
+    different = stored(found.groupBy("seed", "block").agg(
+        F.count("*").alias("copies"), F.min(place).alias("first"), F.first("total").alias("total")))
     # Blocks that repeat as wholes.
     whole = found.join(different.filter("copies > 1").select("seed", "block", F.col("first.id").alias("first_id")), ["seed", "block"])
     whole = whole.filter("id > first_id") if earlier else whole

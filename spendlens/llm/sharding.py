@@ -73,7 +73,7 @@ def permuted(rows: DataFrame, total: int, seed: int, number: str = "row_number")
     b = max(1, -(-total // a))
     # A row that leaves the range goes on from one of the places outside it, so
     # the longest walk among those bounds every walk.
-    steps, outside = 0, rows.sparkSession.range(total, a * b).toDF("at")
+    steps, outside = 0, rows.sparkSession.range(total, a * b if total else 0).toDF("at")
     while not outside.isEmpty():
         steps += 1
         outside = outside.select(network(F.col("at"), a, b, seed).alias("at")).filter(F.col("at") >= total)
