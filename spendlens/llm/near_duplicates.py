@@ -11,8 +11,8 @@ one. The others are compared along random trees:
   pair right at the threshold meets in a small node of a tree in two to three
   cases of four, so `TREES` independent trees find practically every link;
 * near copies that no token separates are tied to one of them, the node's
-  pivot, instead of being compared with each other. Every tree takes another
-  pivot, and only sketches that largely agree are tied.
+  pivot, instead of being compared with each other. Trees take different
+  pivots, and only sketches that largely agree are tied.
 
 Every candidate pair is then confirmed on the full sets of its two texts.
 """
@@ -39,10 +39,10 @@ TREES = 12
 SMALL_NODE = 200
 MAX_DEPTH = 12
 # Sketch agreement: below the first value a pair cannot reach the threshold
-# (five standard deviations), above the second it is sure to.
-MAYBE, SURELY = 0.56, 0.95
+# (five standard deviations), above the second it is as good as sure to.
+MAYBE, SURELY = 0.56, 0.88
 # Agreement from which a document is tied to a large node's pivot. A doubtful tie
-# costs one tree only, since every tree has another pivot.
+# costs few trees only, since others have another pivot.
 TIED = 0.85
 
 _FACTORS = np.random.default_rng(20240501).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,8 +133,9 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     level = sets.select(roots.alias("node"), "id", "sketch")
     found = []
     for depth in range(MAX_DEPTH):
-        # Every node with its size and a pivot that depends on the node's name.
-        pivot = F.min_by(F.struct("id", "sketch"), F.xxhash64("node", "id")).alias("pivot")
+        # Three orders of pivots: enough to tie a document in more than one way,
+        # few enough that trees name the same pairs.
+        pivot = F.min_by(F.struct("id", "sketch"), F.xxhash64(F.pmod("node", F.lit(3)), "id")).alias("pivot")
         sizes = level.groupBy("node").agg(F.count("*").alias("size"))
         sizes = stored(sizes.filter("size > 1"))
         small = level.join(sizes.filter(F.col("size") <= SMALL_NODE), "node", "left_semi")
