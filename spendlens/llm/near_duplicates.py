@@ -42,7 +42,7 @@ MAX_DEPTH = 12
 # (five standard deviations), above the second it is as good as sure to.
 MAYBE, SURELY = 0.56, 0.88
 # Agreement from which a document is tied to a large node's pivot. A doubtful tie
-# costs few trees only, since others have another pivot.
+# costs one tree only, since every tree has another pivot.
 TIED = 0.85
 
 _FACTORS = np.random.default_rng(20240501).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,9 +133,9 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     level = sets.select(roots.alias("node"), "id", "sketch")
     found = []
     for depth in range(MAX_DEPTH):
-        # Three orders of pivots: enough to tie a document in more than one way,
-        # few enough that trees name the same pairs.
-        pivot = F.min_by(F.struct("id", "sketch"), F.xxhash64(F.pmod("node", F.lit(3)), "id")).alias("pivot")
+        # The pivot depends on the node's name: with the same few pivots in all
+        # trees, links between other documents of a group get lost.
+        pivot = F.min_by(F.struct("id", "sketch"), F.xxhash64("node", "id")).alias("pivot")
         sizes = level.groupBy("node").agg(F.count("*").alias("size"))
         sizes = stored(sizes.filter("size > 1"))
         small = level.join(sizes.filter(F.col("size") <= SMALL_NODE), "node", "left_semi")
