@@ -5,23 +5,24 @@ least 75 percent. Documents with equal sets are joined first and take part as
 one. The others are compared along random trees:
 
 * a tree puts documents that agree in one minwise token into one node;
-* documents of a small node are compared exhaustively, by sketches of 64 bytes;
-* a node that is too large branches: further minwise tokens are chosen (two the
+* documents of a small node are compared exhaustively, by sketches of 128 bytes;
+* in a node that is too large, every document is compared with one of them, the
+  pivot, and the node branches: further minwise tokens are chosen (two the
   first time, then one) and each deals the node's documents into new nodes. A
   pair right at the threshold meets in a small node of a tree in two to three
-  cases of four, so `TREES` independent trees find practically every link;
-* near copies that no token separates are tied to one of them, the node's
-  pivot, instead of being compared with each other. Trees take different
-  pivots, and only sketches that largely agree are tied.
+  cases of four, so `TREES` independent trees find practically every link.
 
-Every candidate pair is then confirmed on the full sets of its two texts.
+Candidate pairs are confirmed on the full sets of their two texts, first one
+pair per document, then those whose documents are still apart. Only groups are
+asked for, so documents that confirmed links already connect are not compared
+again, and a node whose documents are all connected is finished.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, reduce
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -30,27 +31,30 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spendlens.llm.components import components
-from spendlens.llm.frames import bound_batches, stored
+from spendlens.llm.frames import bound_batches, discard, stored
 from spendlens.llm.shingles import overlap, shingle_set
 
 SIMILAR_PERCENT = 75
-TOKENS = 128
+# Minwise tokens that make up a sketch, and how many of them trees may choose.
+SKETCHED = 256
+TOKENS = 64
 TREES = 12
+# Levels after which each document tests its best pair; all other pairs wait for the end.
+WAVES = 3
 SMALL_NODE = 200
-MAX_DEPTH = 12
 # Sketch agreement: below the first value a pair cannot reach the threshold
 # (five standard deviations), above the second it is as good as sure to.
-MAYBE, SURELY = 0.56, 0.88
-# Agreement from which a document is tied to a large node's pivot. A doubtful tie
-# costs one tree only, since every tree has another pivot.
+MAYBE, SURELY = 0.62, 0.88
+# Agreement from which a document stays with a large node's pivot and leaves the
+# tree. Every tree has another pivot.
 TIED = 0.85
 
-_FACTORS = np.random.default_rng(20240501).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(20240501).integers(0, 2**63, SKETCHED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """For each of `TOKENS` random orders, the upper half of the smallest hash."""
-    lowest = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
+    """For each of `SKETCHED` random orders, the upper half of the smallest hash."""
+    lowest = np.full(SKETCHED, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 1024):
         np.minimum(lowest, (shingles[start:start + 1024, None] * _FACTORS).min(axis=0), out=lowest)
     return (lowest >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -66,7 +70,7 @@ def agreement(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Estimated similarity of one sketch and each of many."""
     differ = one ^ many
     equal = np.count_nonzero(differ & 15 == 0, axis=-1) + np.count_nonzero(differ & 240 == 0, axis=-1)
-    return (equal / TOKENS - 1 / 16) * 16 / 15
+    return (equal / SKETCHED - 1 / 16) * 16 / 15
 
 
 def described(text: Column) -> Column:
@@ -78,31 +82,34 @@ def described(text: Column) -> Column:
         for text in texts:
             shingles = shingle_set(text)
             tokens = minwise_tokens(shingles)
-            rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()), tokens, sketch(tokens)))
+            rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()), tokens[:TOKENS], sketch(tokens)))
         return pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens", "sketch"])
 
     return run(text)
 
 
-def node_pairs(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """Candidate pairs of one small node.
+def node_pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int, float]]:
+    """Candidate pairs (a, b, near) of one small node, between different groups only.
 
     Documents that surely belong together are tied in a star; doubtful pairs
-    are named in full, but only between different stars.
+    are named in full, but only between different stars. Sets whose sizes
+    differ by too much cannot be similar, whatever they share.
     """
     order = np.argsort(ids)
-    ids, sketches = ids[order], sketches[order]
-    star = np.arange(len(ids))
+    ids, sizes, sketches = ids[order], sizes[order], sketches[order]
+    star = np.unique(groups[order], return_inverse=True)[1]
     pairs, doubtful = [], []
     for n in range(len(ids) - 1):
         near = agreement(sketches[n], sketches[n + 1:])
-        for other in np.flatnonzero(near >= MAYBE) + n + 1:
+        after, size = sizes[n + 1:], sizes[n]
+        fit = 100 * np.minimum(after, size) >= SIMILAR_PERCENT * np.maximum(after, size)
+        for other in np.flatnonzero((near >= MAYBE) & fit & (star[n + 1:] != star[n])) + n + 1:
             if near[other - n - 1] < SURELY:
-                doubtful.append((n, other))
+                doubtful.append((n, other, near[other - n - 1]))
             elif star[other] != star[n]:
-                pairs.append((ids[n], ids[other]))
+                pairs.append((ids[n], ids[other], near[other - n - 1]))
                 star[star == star[other]] = star[n]
-    return pairs + [(ids[a], ids[b]) for a, b in doubtful if star[a] != star[b]]
+    return pairs + [(ids[a], ids[b], at) for a, b, at in doubtful if star[a] != star[b]]
 
 
 def _compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,62 +124,101 @@ def _compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = len(nodes) if batch is None else int(np.searchsorted(nodes, nodes[-1]))
         rest = None if batch is None else rows.iloc[end:]
         starts = [0, *(np.flatnonzero(np.diff(nodes[:end])) + 1), end] if end else [0]
-        ids = rows["id"].to_numpy()
+        ids, groups, sizes = (rows[c].to_numpy() for c in ("id", "group", "n_shingles"))
         pairs = []
         for a, b in zip(starts[:-1], starts[1:]):
             if b - a > 1:
                 sketches = np.frombuffer(b"".join(rows["sketch"].iloc[a:b]), np.uint8).reshape(b - a, -1)
-                pairs += node_pairs(ids[a:b], sketches)
-        yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids whose sets may be similar; `sets` has id, tokens and sketch."""
-    roots = F.explode(F.array(*(
-        F.xxhash64(F.lit(t), F.col("tokens")[t]) for t in range(TREES))))
-    level = sets.select(roots.alias("node"), "id", "sketch")
-    found = []
-    for depth in range(MAX_DEPTH):
-        # The pivot depends on the node's name: with the same few pivots in all
-        # trees, links between other documents of a group get lost.
-        pivot = F.min_by(F.struct("id", "sketch"), F.xxhash64("node", "id")).alias("pivot")
-        sizes = level.groupBy("node").agg(F.count("*").alias("size"))
-        sizes = stored(sizes.filter("size > 1"))
-        small = level.join(sizes.filter(F.col("size") <= SMALL_NODE), "node", "left_semi")
-        parts = small.repartition("node").sortWithinPartitions("node")
-        found.append(stored(parts.mapInPandas(_compare_nodes, "a long, b long").distinct()))
-        large = sizes.filter(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
-            break
-        rows = level.join(large.select("node"), "node")
-        rows = rows.join(rows.groupBy("node").agg(pivot), "node")
-        near = _near_pivot(F.col("sketch"), F.col("pivot.sketch"))
-        rows = stored(rows.withColumn("tied", near & (F.col("id") != F.col("pivot.id"))).withColumn("pivot", F.col("pivot.id")))
-        found.append(rows.filter("tied").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
-        branches = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(depth), F.lit(n)), F.lit(TOKENS)).cast("int")
-                                       for n in range(1 if depth else 2))))
-        going = rows.filter("not tied").select("node", "id", "sketch", branches.alias("chosen"))
-        going = going.join(sets.select("id", "tokens"), "id")
-        level = stored(going.select(
-            F.xxhash64("node", "chosen", F.element_at("tokens", F.col("chosen") + 1)).alias("node"), "id", "sketch"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct()
+                pairs += node_pairs(ids[a:b], groups[a:b], sizes[a:b], sketches)
+        yield pd.DataFrame(pairs, columns=["a", "b", "near"]).astype({"a": "int64", "b": "int64", "near": float})
 
 
-def _near_pivot(one: Column, other: Column) -> Column:
-    @F.pandas_udf("boolean")
+def _agreement(one: Column, other: Column) -> Column:
+    """Estimated similarity of two sketches."""
+
+    @F.pandas_udf("double")
     def run(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
-            return pd.Series([], dtype=bool)
+            return pd.Series([], dtype=float)
         left = np.frombuffer(b"".join(a), np.uint8).reshape(len(a), -1)
         right = np.frombuffer(b"".join(b), np.uint8).reshape(len(b), -1)
-        return pd.Series(agreement(left, right) >= TIED)
+        return pd.Series(agreement(left, right))
 
     return run(one, other)
 
 
+def _grouped(rows: DataFrame, groups: DataFrame, id: str = "id", group: str = "group") -> DataFrame:
+    """Add the group of each document; one without links is its own group."""
+    known = groups.toDF(id, "known")
+    return rows.join(known, id, "left").withColumn(group, F.coalesce("known", id)).drop("known")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are not connected yet."""
+    both = _grouped(_grouped(pairs, groups, "a", "group_a"), groups, "b", "group_b")
+    return both.filter("group_a != group_b").select(*pairs.columns)
+
+
+def _one_each(pairs: DataFrame) -> DataFrame:
+    """For each document the most promising of its pairs.
+
+    Among sure pairs all choose by the same order of partners, so a group
+    gathers around few of its documents.
+    """
+    sides = pairs.select("a", "b", "near").union(pairs.select("b", "a", "near")).toDF("id", "other", "near")
+    rank = F.struct(F.when(F.col("near") >= SURELY, -1.0).otherwise(-F.col("near")), F.xxhash64("other"), "other")
+    best = sides.groupBy("id").agg(F.min_by("other", rank).alias("other"))
+    return best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def linked_groups(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, component_id) for every document that has a link.
+
+    `sets` has id, n_shingles, tokens and sketch, `texts` has id and text.
+    """
+    roots = F.explode(F.array(*(F.xxhash64(F.lit(t), F.col("tokens")[t]) for t in range(TREES))))
+    level = sets.select(roots.alias("node"), "id", "n_shingles", "sketch", F.col("id").alias("group"))
+    groups, links, waiting = None, None, []
+
+    def confirm(pairs: DataFrame) -> None:
+        nonlocal groups, links
+        sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        more = stored(sides.filter(_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
+        links = more if links is None else links.union(more)
+        groups = stored(components(links))
+
+    for depth in count():
+        sizes = level.groupBy("node").agg(F.count("*").alias("size"), (F.min("group") < F.max("group")).alias("open"))
+        large = stored(sizes.filter(F.col("size") > SMALL_NODE))
+        small = level.join(large, "node", "left_anti").repartition("node").sortWithinPartitions("node")
+        found = small.mapInPandas(_compare_nodes, "a long, b long, near double")
+        # The pivot depends on the node's name, so that trees have different ones.
+        pivot = F.min_by(F.struct("id", "n_shingles", "sketch"), F.xxhash64("node", "id")).alias("pivot")
+        rows = level.join(large.filter("open").select("node"), "node")
+        rows = rows.join(rows.groupBy("node").agg(pivot), "node")
+        fit = 100 * F.least("n_shingles", "pivot.n_shingles") >= SIMILAR_PERCENT * F.greatest("n_shingles", "pivot.n_shingles")
+        rows = stored(rows.select("node", "id", "n_shingles", "sketch", "group", F.col("pivot.id").alias("pivot"), fit.alias("fit"),
+                                  _agreement(F.col("sketch"), F.col("pivot.sketch")).alias("near")))
+        tied = rows.filter((F.col("id") != F.col("pivot")) & F.col("fit") & (F.col("near") >= MAYBE)).select(
+            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"), "near")
+        pairs = stored(found.union(tied).distinct())
+        waiting.append(pairs)
+        if depth < WAVES:
+            confirm(stored(_one_each(_apart(pairs, groups) if groups else pairs)))
+        if rows.isEmpty():
+            break
+        branches = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(depth), F.lit(n)), F.lit(TOKENS)).cast("int")
+                                       for n in range(1 if depth else 2))))
+        going = rows.filter((F.col("id") == F.col("pivot")) | (F.col("near") < TIED)).select(
+            "node", "id", "n_shingles", "sketch", branches.alias("chosen"))
+        going = _grouped(going.join(sets.select("id", "tokens"), "id"), groups)
+        level = stored(going.select(
+            F.xxhash64("node", "chosen", F.element_at("tokens", F.col("chosen") + 1)).alias("node"), "id", "n_shingles", "sketch", "group"))
+        discard(rows)
+    confirm(stored(_apart(reduce(DataFrame.union, waiting).select("a", "b").distinct(), groups)))
+    return groups
+
+
 def _similar(one: Column, other: Column) -> Column:
     """Whether two whole texts reach the threshold on their full shingle sets."""
 
@@ -198,15 +244,10 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     facts = stored(rows.withColumn("of", described(F.col("text"))).select("id", "of.*"))
     usable = facts.filter("n_shingles > 0 and id is not null")
     sets = stored(usable.groupBy("set_key").agg(
-        F.min("id").alias("id"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")))
-    pairs = stored(candidate_pairs(sets))
-    texts = rows.filter("id is not null")
-    sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = sides.filter(_similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")))
+    groups = linked_groups(sets, rows.filter("id is not null"))
     # Copies count as linked with the first of their set.
-    found = components(links).withColumnRenamed("id", "first")
-    first = sets.select("set_key", F.col("id").alias("first")).join(found, "first", "left")
-    first = first.select("set_key", F.coalesce("component_id", "first").alias("component_id"))
+    first = _grouped(sets.select("set_key", "id"), groups, group="component_id").drop("id")
     linked = usable.select("id", "n_shingles", "set_key").join(first, "set_key", "left").drop("set_key")
     alone = facts.filter("not (n_shingles > 0 and id is not null)").select("id", "n_shingles", F.col("id").alias("component_id"))
     kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")
