@@ -8,8 +8,8 @@ one. The others are compared along random trees:
 * documents of a small node are compared exhaustively, by sketches of 128 bytes;
 * in a node that is too large, every document is compared with one of them, the
   pivot, and the node branches: further minwise tokens are chosen (two the
-  first time, then one) and each deals the node's documents into new nodes. A
-  pair right at the threshold meets in a small node of a tree in two to three
+  first time, then a pair read as one) and each deals its documents into new
+  nodes. A pair right at the threshold meets in a small node of a tree in two to three
   cases of four, so `TREES` independent trees find practically every link.
 
 Candidate pairs are confirmed on the full sets of their two texts, first one
@@ -212,8 +212,11 @@ def linked_groups(sets: DataFrame, texts: DataFrame) -> DataFrame:
         going = rows.filter((F.col("id") == F.col("pivot")) | (F.col("near") < TIED)).select(
             "node", "id", "n_shingles", "sketch", branches.alias("chosen"))
         going = _grouped(going.join(sets.select("id", "tokens"), "id"), groups)
+        token = F.element_at("tokens", F.col("chosen") + 1)
+        # Later levels take the next token as well, which halves their number.
+        following = F.element_at("tokens", (F.col("chosen") + 1) % TOKENS + 1) if depth else F.lit(0)
         level = stored(going.select(
-            F.xxhash64("node", "chosen", F.element_at("tokens", F.col("chosen") + 1)).alias("node"), "id", "n_shingles", "sketch", "group"))
+            F.xxhash64("node", "chosen", token, following).alias("node"), "id", "n_shingles", "sketch", "group"))
         discard(rows)
     confirm(stored(_apart(reduce(DataFrame.union, waiting).select("a", "b").distinct(), groups)))
     return groups
