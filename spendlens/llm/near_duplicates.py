@@ -40,8 +40,8 @@ SKETCHED = 256
 TOKENS = 64
 TREES = 12
 # Levels after which each document tests its best pair; all other pairs wait for the end.
-WAVES = 3
-SMALL_NODE = 200
+WAVES = 2
+SMALL_NODE = 1000
 # Sketch agreement: below the first value a pair cannot reach the threshold
 # (five standard deviations), above the second it is as good as sure to.
 MAYBE, SURELY = 0.62, 0.88
