@@ -102,9 +102,11 @@ def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size:
                 yield _rows([blocks(units(t), size, seed) for t in part["text"]], part["id"].tolist(), ["seed", "block", "at", "n"])
 
     every = stored(texts.mapInPandas(seeds, "id long, seed long, block long, at long, n long"))
-    shared = every.groupBy("seed").agg(F.count("*").alias("total")).filter("total > 1")
+    # Counts are written first: Spark then knows their size, and can split the join of a very common anchor.
+    shared = stored(every.groupBy("seed").agg(F.count("*").alias("total")).filter("total > 1"))
     found = stored(every.join(shared, "seed"))
     discard(every)
+    discard(shared)
     place = F.struct("id", "at", "n")
     different = stored(found.groupBy("seed", "block").agg(
         F.count("*").alias("copies"), F.min(place).alias("first"), F.first("total").alias("total")))
@@ -123,7 +125,7 @@ def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size:
                 yield pd.DataFrame({"id": id, "at": at, "window": hashed.runs(at, at + size).view(np.int64)})
 
     single = stored(texts.join(rest, "id").mapInPandas(windows, "id long, at long, window long"))
-    known = single.groupBy("window").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).filter("copies > 1")
+    known = stored(single.groupBy("window").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).filter("copies > 1"))
     single = single.join(known, "window")
     single = single.filter("id > first_id") if earlier else single
     ranges = whole.select("id", "at", "n").union(single.select("id", "at", F.lit(1).cast("long").alias("n")))
