@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are built, one from words typical of toxic
-documents and one from the words of ordinary ones. Every window of a text is
+Two zstandard dictionaries are built, one from words and word beginnings typical
+of toxic documents and one from the words of ordinary ones. Every window of a text is
 compressed with both: where the toxic dictionary makes it much shorter, the
 window sounds like toxic text. A window is one word, each letter written as a
 four-byte code of the word up to there, so that even short words exceed the
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from spendlens.llm.frames import bound_batches
 from spendlens.llm.training import fit_logistic, labelled_sample
 
-TYPICAL_WORDS = 200
+TYPICAL_WORDS = 2000
 ORDINARY_WORDS = 2000
-# A typical word occurs in this share of the toxic texts, and so many times as often as in ordinary ones.
-MIN_SHARE, MIN_RATIO = 0.06, 6.0
+# A typical word occurs in so many toxic texts, and so many times as often as in ordinary ones. The count is no share
+# of all toxic texts, since a rarer language has its own words.
+MIN_TEXTS, MIN_RATIO = 4, 20.0
+# Letters of the word beginnings that are learned too: inflected and compound words often share only these.
+BEGINNINGS = (5, 6, 7)
 CACHED_WORDS = 400_000
 # Longer words are compressed as they are.
 LONG_WORD = 60
@@ -38,6 +41,12 @@ def words(text: str | None) -> list[bytes]:
     return [w for w in (part.strip(_EDGE) for part in (text or "").lower().encode().split()) if w]
 
 
+def beginnings(found: set[bytes]) -> set[bytes]:
+    """The beginnings of all longer words."""
+    letters = [w.decode() for w in found]
+    return {w[:n].encode() for w in letters for n in BEGINNINGS if len(w) > n}
+
+
 def spelled(word: bytes) -> bytes:
     """Four bytes for every beginning of the word, the whole word with its end last."""
     word += b" "
@@ -79,13 +88,17 @@ def features(text: str | None, distance: CompressionDistance) -> tuple[float, fl
 
 def fit(texts: list[str], y: np.ndarray, weights: np.ndarray) -> tuple[list[bytes], list[bytes], np.ndarray]:
     """Both dictionaries' words and the calibration curve."""
-    counts = [Counter(), Counter()]
+    counts, plain = [Counter(), Counter()], Counter()
     for text, label in zip(texts, y):
-        counts[label].update(set(words(text)))
+        found = set(words(text))
+        counts[label].update(found | beginnings(found))
+        if not label:
+            plain.update(found)
     sizes = np.maximum(np.bincount(y, minlength=2), 1)
-    ratio = {w: (n / sizes[1]) / ((counts[0][w] + 0.5) / sizes[0]) for w, n in counts[1].items() if n >= max(2, MIN_SHARE * sizes[1])}
+    ratio = {w: (n / sizes[1]) / ((counts[0][w] + 0.5) / sizes[0]) for w, n in counts[1].items() if n >= MIN_TEXTS}
     toxic = sorted((w for w in ratio if ratio[w] >= MIN_RATIO), key=lambda w: (-ratio[w], w))[:TYPICAL_WORDS]
-    ordinary = [w for w, _ in sorted(counts[0].items(), key=lambda item: (-item[1], item[0])) if w not in set(toxic)][:ORDINARY_WORDS]
+    typical = set(toxic)
+    ordinary = [w for w, _ in sorted(plain.items(), key=lambda item: (-item[1], item[0])) if w not in typical][:ORDINARY_WORDS]
     distance = CompressionDistance(toxic, ordinary)
     x = np.array([features(t, distance) for t in texts]).reshape(-1, 2)
     return toxic, ordinary, fit_logistic(x, y, weights)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm import bpe, byte_repeats, decontamination, html_text, near_duplicates, quality_rules, sharding, substring_dedup
+from spendlens.llm import bpe, byte_repeats, decontamination, html_text, near_duplicates, quality_rules, sharding, substring_dedup, toxicity
 from spendlens.llm.components import components
 from spendlens.llm.shingles import overlap, shingle_set
 
@@ -149,3 +149,21 @@ def test_page_text():
     plain = text.replace("&amp;", "&")
     assert html_text.main_text(page, model) == f"Title\n{plain}bold word\nTwo"
     assert html_text.main_text(None, model) == html_text.main_text("", model) == ""
+
+
+def test_toxic_words_of_a_rare_language_are_learned():
+    # Texts and "insults" are made up. Few toxic texts are in the second language, whose insults share only a beginning.
+    rng = random.Random(5)
+    filler = ["".join(rng.choices("aeioklmnrst", k=6)) for _ in range(300)]
+
+    def text(*more):
+        return " ".join(rng.choices(filler, k=40) + list(more))
+
+    clean, common = [text() for _ in range(900)], [text("vexbrute") for _ in range(190)]
+    rare = [text("zugrimm" + "".join(rng.choices("aeiou", k=3))) for _ in range(10)]
+    texts = clean + common + rare
+    y = np.array([0] * 900 + [1] * 200)
+    toxic, ordinary, curve = toxicity.fit(texts, y, np.ones(len(y)))
+    distance = toxicity.CompressionDistance(toxic, ordinary)
+    odds = [np.append(toxicity.features(t, distance), 1) @ curve for t in (text("zugrimmyyy"), text("vexbrute"), text())]
+    assert odds[0] > 0 and odds[1] > 0 > odds[2]
