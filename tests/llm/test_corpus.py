@@ -132,6 +132,15 @@ def test_changed_questions_are_found_by_their_template(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_questions_in_capitals_are_found(spark):
+    # A made-up question.
+    question = "The old harbour has a wall of grey stone that keeps the boats safe while storms pass over the bay"
+    docs = spark.createDataFrame([(1, "READ THIS " + question.upper() + " AGAIN"), (2, question.title()), (3, "NOTHING OF " * 20)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(8, question)], "item_id long, text string")
+    found = {r["doc_id"]: r["verbatim"] for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {1: True, 2: True}
+
+
 def test_quality_rules(spark, documents):
     good = " ".join(f"word{n}" for n in range(80))
     rows = [(1, good, "a"), (2, "too short", "a"), (3, "again and " * 60, None), (4, good.replace(" ", "%%% "), "b"), (5, None, None)]
