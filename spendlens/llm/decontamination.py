@@ -17,7 +17,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.frames import stored
@@ -52,9 +52,14 @@ def marked_names(text: Column) -> Column:
     return joined_numbers(F.regexp_replace(text, r" (?=\p{Lu})(?<=[\p{L}\p{N},;:] )", " " + NAME))
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text, without the empty ones that marks at its ends leave."""
+    return F.array_remove(F.split(text, GAP), "")
+
+
 def plain_words(text: Column) -> Column:
     """The words of a text in lower case, one for each word of its template."""
-    return F.split(F.lower(joined_numbers(text)), GAP)
+    return split_words(F.lower(joined_numbers(text)))
 
 
 def template(marked: Column) -> Column:
@@ -63,7 +68,7 @@ def template(marked: Column) -> Column:
     numbered = F.regexp_replace(F.lower(named), rf"[0-9](?<=(?:^|{GAP[:-1]})[0-9])(?:(?!{GAP}).)*", f"{NAME}num")
     units = "|".join(sorted(UNITS, key=len, reverse=True))
     typed = F.regexp_replace(numbered, rf"(?<={NAME}num )(?:{units})(?={GAP}|$)", f"{NAME}unit")
-    return F.split(F.when(marked.rlike(f"[0-9{NAME}]"), typed).otherwise(F.lower(marked)), GAP)
+    return split_words(F.when(marked.rlike(f"[0-9{NAME}]"), typed).otherwise(F.lower(marked)))
 
 
 def windows(words: Column, size: int) -> Column:
@@ -96,21 +101,24 @@ def benchmark_windows(benchmark: DataFrame, id: str, text: str) -> DataFrame:
     """One row per window of every distinct question: item_id, exact, size, hash, at, n_windows, slots.
 
     Each question has windows of its plain words (`exact`) and of its template.
-    `slots` holds the place and the value of each placeholder in the window.
+    Template windows made mostly of placeholders are left out, and `n_windows`
+    counts the others. `slots` holds the place and the value of each placeholder.
     Questions shorter than a window form a window of their own length.
     """
     items = benchmark.filter(F.col(text).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.min(id).alias("item_id"))
     items = items.select("item_id", plain_words(F.col("text")).alias("values"), template(marked_names(F.col("text"))).alias("template"))
     kinds = F.array(F.struct(F.lit(True).alias("exact"), F.col("values").alias("words")), F.struct(F.lit(False).alias("exact"), F.col("template").alias("words")))
-    items = items.select("item_id", "values", F.inline(kinds))
-    items = items.withColumn("size", F.least(F.size("words"), F.lit(WINDOW))).withColumn("n_windows", F.size("words") - F.col("size") + 1)
-    rows = items.withColumn("windows", windows(F.col("words"), WINDOW)).withColumn("at", F.explode(F.sequence(F.lit(1), F.col("n_windows"))))
+    items = items.select("item_id", "values", F.inline(kinds)).filter(F.size("words") > 0)
+    items = items.withColumn("size", F.least(F.size("words"), F.lit(WINDOW)))
+    starts = F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)
+    rows = items.withColumn("windows", windows(F.col("words"), WINDOW)).withColumn("at", F.explode(starts))
     rows = rows.withColumn("run", F.slice("words", F.col("at"), F.col("size"))).withColumn("run_values", F.slice("values", F.col("at"), F.col("size")))
     key = F.when(F.col("size") == WINDOW, F.get("windows", F.col("at") - 1)).otherwise(F.xxhash64("run"))
     places = F.filter(F.sequence(F.lit(1), F.col("size")), lambda n: F.element_at("run", n).startswith(NAME))
     slots = F.transform(places, lambda n: F.struct(n.alias("place"), F.element_at("run_values", n).alias("value")))
-    rows = rows.select("item_id", "exact", "size", key.alias("hash"), "at", "n_windows", slots.alias("slots"))
-    return rows.filter(F.col("size") - F.size("slots") >= F.least(F.lit(MIN_PLAIN), F.col("size")))
+    rows = rows.select("item_id", "exact", "size", key.alias("hash"), "at", slots.alias("slots"))
+    rows = rows.filter(F.col("exact") | (F.col("size") - F.size("slots") >= F.least(F.lit(MIN_PLAIN), F.col("size"))))
+    return rows.withColumn("n_windows", F.count("*").over(Window.partitionBy("item_id", "exact")))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",

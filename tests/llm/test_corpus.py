@@ -141,6 +141,16 @@ def test_questions_in_capitals_are_found(spark):
     assert found == {1: True, 2: True}
 
 
+def test_short_questions_are_found(spark):
+    # Made-up questions of twelve words, of many numbers, and without a word.
+    questions = ["Which of the two rivers near the old mill runs faster today?", "Add 3, 14, 15, 92, 65 and 35 to Bob.", "?"]
+    docs = [(n, f"Some words before. {q} And some words after.") for n, q in enumerate(questions)]
+    docs.append((3, "Some words. Which of the two rivers near the old mill is it? 3, 14, 15 and more."))
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {r["doc_id"]: (r["item_ids"], r["verbatim"]) for r in found} == {0: ([0], True), 1: ([1], True)}
+
+
 def test_quality_rules(spark, documents):
     good = " ".join(f"word{n}" for n in range(80))
     rows = [(1, good, "a"), (2, "too short", "a"), (3, "again and " * 60, None), (4, good.replace(" ", "%%% "), "b"), (5, None, None)]
