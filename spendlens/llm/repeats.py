@@ -11,7 +11,8 @@ make one row per unit, so the work is laid out from anchors:
    block that occurs twice settles all its windows at once, and an anchor that
    occurs once settles that none of its windows repeats.
 3. *Resolve.* What is left lies at the ends of repeats. There the windows
-   themselves are hashed, once for every different block.
+   themselves are hashed, once for every different block, and the result holds
+   for each copy of the block.
 
 Groups of equal anchors, blocks and windows are only ever counted, with partial
 sums before the shuffle, so their size does not matter.
@@ -80,6 +81,14 @@ def blocks(units: np.ndarray, size: int, seed: int) -> pd.DataFrame:
     return pd.DataFrame({"seed": runs[anchor[first]].view(np.int64), "block": content.view(np.int64), "at": first, "n": n})
 
 
+def _since_first(rows: pd.DataFrame, sizes: list[int]) -> np.ndarray:
+    """How far each block lies behind its first copy in its document; `sizes` counts the blocks of each document."""
+    document = mixed(np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes))
+    _, first, which = np.unique(rows["block"].to_numpy().view(np.uint64) ^ document, return_index=True, return_inverse=True)
+    at = rows["at"].to_numpy()
+    return at - at[first][which] if len(at) else at
+
+
 def _rows(frames: list[pd.DataFrame], ids: list[int], columns: list[str]) -> pd.DataFrame:
     sizes = [len(f) for f in frames]
     out = {c: np.concatenate([f[c].to_numpy() for f in frames]) for c in columns}
@@ -99,9 +108,11 @@ def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size:
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.iloc[at:at + 100]
-                yield _rows([blocks(units(t), size, seed) for t in part["text"]], part["id"].tolist(), ["seed", "block", "at", "n"])
+                found = [blocks(units(t), size, seed) for t in part["text"]]
+                rows = _rows(found, part["id"].tolist(), ["seed", "block", "at", "n"])
+                yield rows.assign(back=_since_first(rows, [len(f) for f in found])) if earlier else rows
 
-    every = stored(texts.mapInPandas(seeds, "id long, seed long, block long, at long, n long"))
+    every = stored(texts.mapInPandas(seeds, "id long, seed long, block long, at long, n long" + ", back long" * earlier))
     # Counts are written first: Spark then knows their size, and can split the join of a very common anchor.
     shared = stored(every.groupBy("seed").agg(F.count("*").alias("total")).filter("total > 1"))
     found = stored(every.join(shared, "seed"))
@@ -121,13 +132,19 @@ def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size:
         for batch in batches:
             for id, text, parts in zip(batch["id"], batch["text"], batch["blocks"]):
                 hashed = Hashed(units(text))
-                at = np.concatenate([np.arange(p["at"], p["at"] + p["n"]) for p in parts])
-                yield pd.DataFrame({"id": id, "at": at, "window": hashed.runs(at, at + size).view(np.int64)})
+                place = np.concatenate([np.arange(p["n"]) for p in parts])
+                at = np.repeat([p["at"] for p in parts], [p["n"] for p in parts]) + place
+                yield pd.DataFrame({"id": id, "at": at, "place": place, "window": hashed.runs(at, at + size).view(np.int64)})
 
-    single = stored(texts.join(rest, "id").mapInPandas(windows, "id long, at long, window long"))
+    single = stored(texts.join(rest, "id").mapInPandas(windows, "id long, at long, place long, window long"))
     known = stored(single.groupBy("window").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).filter("copies > 1"))
     single = single.join(known, "window")
-    single = single.filter("id > first_id") if earlier else single
+    if earlier:
+        # Further copies of a block in its first document repeat the same windows; no other step looks at them.
+        copies = found.filter("back > 0").groupBy("id", (F.col("at") - F.col("back")).alias("block_at")).agg(F.collect_list("back").alias("backs"))
+        single = single.filter("id > first_id").withColumn("block_at", F.col("at") - F.col("place")).join(copies, ["id", "block_at"], "left")
+        backs = F.concat(F.array(F.lit(0).cast("long")), F.coalesce("backs", F.array().cast("array<long>")))
+        single = single.select("id", "at", F.explode(backs).alias("back")).select("id", (F.col("at") + F.col("back")).alias("at"))
     ranges = whole.select("id", "at", "n").union(single.select("id", "at", F.lit(1).cast("long").alias("n")))
     return ranges.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("ranges"))
 

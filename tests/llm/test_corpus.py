@@ -96,6 +96,14 @@ def test_word_passages_equal_brute_force(documents, texts):
         assert found[n]["kept_text"].encode() == b" ".join(w for w, g in zip(words, gone) if not g)
 
 
+def test_every_copy_in_a_document_loses_its_repeated_words(spark):
+    # Numbered words stand for passages: the second text repeats a block of which the first one holds only a part.
+    p, q, x, z = ([f"{c}{n}" for n in range(size)] for c, size in (("p", 20), ("q", 20), ("x", 15), ("z", 15)))
+    rows = [(3, " ".join(p + x)), (5, " ".join(p + q + z + p + q))]
+    found = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in found} == {3: " ".join(p + x), 5: " ".join(q + z + q)}
+
+
 def test_byte_strings_equal_brute_force(documents, texts):
     size, coded = 400, [(t or "").encode() for t in texts]
     counts = Counter(b[at:at + size] for b in coded for at in range(len(b) - size + 1))
