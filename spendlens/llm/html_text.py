@@ -23,6 +23,9 @@ from spendlens.llm.labelled_pages import PAGES
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template title svg iframe object select textarea button".split())
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
+# Hidden elements that may hold others of their kind.
+NESTED = frozenset("noscript object svg template".split())
 TAGS = ["article", "main", "section", "div", "p", "h1", "h2", "h3", "li", "ul", "ol", "table", "td", "pre", "blockquote", "nav",
         "header", "footer", "aside", "form", "a", "body", "label"]
 FURNITURE = ["nav", "menu", "header", "footer", "sidebar", "aside", "ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "banner",
@@ -42,7 +45,8 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.names, self.marks = ["#page"], [-1], [set()], [{}]
-        self.open, self.hidden = [0], None
+        self.open = [0]
+        self.hidden: list[str] = []  # the open hidden element and what is open inside it
         self.pieces: list[tuple[int, int, str]] = []  # element, block number, text
         self.block = 0
         self.feed(html)
@@ -53,8 +57,16 @@ class Page(HTMLParser):
             self.block += 1
         del self.open[depth:]
 
+    def _shows(self, tag: str) -> bool:
+        """Whether a start tag ends the hidden head: a page may leave out its end tag."""
+        return self.hidden[0] == "head" and (tag == "body" or self.hidden[-1] == "head" and tag not in IN_HEAD)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden and self._shows(tag):
+            self.hidden = []
         if self.hidden:
+            if tag not in VOID and (tag != self.hidden[0] or tag in NESTED):
+                self.hidden.append(tag)
             return
         if tag in HIDDEN:
             self.hidden = [tag]
@@ -87,17 +99,21 @@ class Page(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            # A page may leave out the end of its head.
-            if tag == self.hidden[0]:
-                self.hidden = None
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
             return
+        # An element that was never closed ends with its parent.
+        if self.hidden and any(self.tags[n] == tag for n in self.open):
+            self.hidden = []
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
                 self._end(depth)
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.pieces.append((self.open[-1], self.block, data))
 

@@ -178,6 +178,16 @@ def test_page_text():
     assert html_text.main_text(None, model) == html_text.main_text("", model) == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<html><head><title>Name</title><meta charset=utf-8><body>", ""), ("<head><title>Name</title><noscript><p>No</p></noscript>", ""),
+    ("<body><div><button>Buy</div>", ""), ("<body><div><select><option>One</div>", ""), ("<body><div><iframe src=x></div>", ""),
+    ("<body><div><object><object></object>Old</object></div>", "<div><button><div>Buy</div> now</button></div>")])
+def test_unclosed_hidden_elements_end(start, end):
+    text = "A long enough sentence about boats and harbours, written only for this test. " * 3
+    page = html_text.Page(f"{start}<article><p>{text}</p></article>{end}")
+    assert "".join(piece for _, _, piece in page.pieces).strip() == text.strip()
+
+
 def test_toxic_words_of_a_rare_language_are_learned():
     # Texts and "insults" are made up. Few toxic texts are in the second language, whose insults share only a beginning.
     rng = random.Random(5)
