@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import (bpe, byte_repeats, decontamination, html_text, near_duplicates, quality_rules, sharding,
-                           substring_dedup, text_quality, toxicity)
+from spendlens.llm import (bpe, byte_repeats, decontamination, filter_audit, html_text, lexical_search, near_duplicates,
+                           quality_rules, sharding, substring_dedup, text_quality, toxicity)
 from spendlens.llm.training import held_out
 from spendlens.sources.tables import table_path
 
@@ -101,3 +101,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = corpus_table(spark, folder, "pages")
     texts = pages.select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents that share most with each benchmark item."""
+    index = lexical_search.indexed(corpus_table(spark, folder, "documents"))
+    return lexical_search.ranked(index, corpus_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare what five filters remove in every order, for each language."""
+    return filter_audit.interaction_audit(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
