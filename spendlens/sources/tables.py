@@ -94,17 +94,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def input_files(spark: SparkSession, root: str) -> list[str]:
-    """Path, size and modification time of every Parquet file under `root`."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    files, found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True), []
-    while files.hasNext():
-        file = files.next()
-        if file.getPath().getName().endswith(".parquet"):
-            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return sorted(found)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is stored as a folder of part files."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
