@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,6 +168,33 @@ def audit_events(attempts: DataFrame, rules: Mapping = DEFAULT_RULES, hot_key_ev
     return scan_audit(cold, rules).unionByName(split_audit(busy, rules, chunk_seconds))
 
 
+def password_resets(attempts: DataFrame, accounts: DataFrame, profiles: DataFrame, rules: Mapping = DEFAULT_RULES) -> DataFrame:
+    """Every password reset that went through, and who had verified the account's birth date before.
+
+    `status` is 'verified' when the same client did, 'other_client' when only
+    others did, else 'unverified'; `verified_at` is the latest such time.
+    Requests beyond the limits had no effect. Since limits hold for every
+    client, what remains of a phone's requests is a short list.
+    """
+    from spendlens.operators.ledger import phone_digits, verify_claims
+
+    effective = audit_events(attempts, rules).filter(~F.col("flagged")).select("event_id")
+    events = (attempts.filter(F.col("route").isin("verify", "resetPassword") & F.col("phone").isNotNull())
+              .select("event_id", "phone", "client_ip", "ts", "route").dropDuplicates(["event_id"]).join(effective, "event_id", "left_semi"))
+    matched = verify_claims(attempts, profiles).filter(F.col("outcome") == "matched").select("event_id")
+    checks = events.filter(F.col("route") == "verify").join(matched, "event_id", "left_semi")
+    resets = (events.filter((F.col("route") == "resetPassword") & phone_digits(F.col("phone")).between(10, 15))
+              .join(accounts.select(F.col("account_id").alias("phone")), "phone", "left_semi").select(*checks.columns))
+    order = [F.col("ts"), F.col("event_id")]
+    seen = F.when(F.col("route") == "verify", F.col("ts"))
+    both = (checks.unionByName(resets)
+            .withColumn("_own", F.max(seen).over(Window.partitionBy("phone", "client_ip").orderBy(*order)))
+            .withColumn("_any", F.max(seen).over(Window.partitionBy("phone").orderBy(*order))))
+    status = F.when(F.col("_own").isNotNull(), "verified").when(F.col("_any").isNotNull(), "other_client").otherwise("unverified")
+    return both.filter(F.col("route") == "resetPassword").select(
+        "event_id", "phone", "client_ip", "ts", status.alias("status"), F.coalesce("_own", "_any").alias("verified_at"))
+
+
 # --- exact audit with hot clients split by time ----------------------------------
 #
 # A window opened at s covers [s, s + L). Cut each (client, limiter) timeline

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import iso_date
@@ -87,14 +87,17 @@ def profile_lookup(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
                          "name", "gender", "date_of_birth")
 
 
+def phone_digits(phone: Column) -> Column:
+    return F.char_length(F.regexp_replace(phone.cast("string"), "-", ""))
+
+
 def verify_claims(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Outcome of each identity-verification request (redeliveries count once)."""
     claims = (attempts.filter(F.col("route") == "verify")
               .select("event_id", "phone", "claimed_dob")
               .dropDuplicates(["event_id"]))
-    digits = F.char_length(F.regexp_replace(F.col("phone").cast("string"), "-", ""))
     dob_ok, dob = iso_date(F.col("claimed_dob"))
-    valid = F.col("phone").isNotNull() & digits.between(10, 15) & dob_ok
+    valid = F.col("phone").isNotNull() & phone_digits(F.col("phone")).between(10, 15) & dob_ok
     claims = claims.withColumn("_valid", valid).withColumn("_dob", F.when(valid, dob))
     stored = (profiles.select(F.col(K).alias("_acc"), F.col("date_of_birth").alias("_stored"))
               .dropDuplicates(["_acc", "_stored"]).withColumn("_hit", F.lit(True)))

@@ -72,6 +72,16 @@ def overspending_categories(spark: SparkSession, root: str) -> DataFrame:
     return B.overspending(budget_metrics(spark, root))
 
 
+def budget_breach_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """The very expense that pushed a month's spending in a category over its budget."""
+    return B.breach_expenses(_expenses(spark, root), read_table(spark, root, "budgets"))
+
+
+def category_budget_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Each active month's spending minus the monthly budget, to show the months behind an overspend."""
+    return B.budget_variance(P.monthly_cells(_expenses(spark, root)), read_table(spark, root, "budgets"))
+
+
 def current_month_budget_status(spark: SparkSession, root: str) -> DataFrame:
     rows = L.current_month(_expenses(spark, root), cfg.AS_OF)
     spend = S.category_spend(rows).withColumnRenamed("total", "spent")
@@ -144,6 +154,12 @@ def latest_month_drift(spark: SparkSession, root: str) -> DataFrame:
     return D.latest_month_drift(_pairs(spark, root))
 
 
+def long_term_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each account's latest mix has moved from the one twelve active months earlier."""
+    rows = _expenses(spark, root).filter(F.col("date") <= F.lit(cfg.DRIFT_TO).cast("date"))
+    return D.long_term_drift(P.monthly_panel(rows))
+
+
 def psi_contributors(spark: SparkSession, root: str) -> DataFrame:
     return D.psi_contributors(_pairs(spark, root))
 
@@ -160,3 +176,10 @@ def excess_attempt_audit(spark: SparkSession, root: str) -> DataFrame:
     from spendlens.operators.attempts import audit_events
 
     return audit_events(read_table(spark, root, "attempts"))
+
+
+def password_reset_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every password reset that went through: had its client verified the account's birth date?"""
+    from spendlens.operators.attempts import password_resets
+
+    return password_resets(*(read_table(spark, root, name) for name in ("attempts", "accounts", "profiles")))
