@@ -87,6 +87,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("description", T.StringType()),
         T.StructField("embedding", T.ArrayType(T.FloatType())),
     ]),
+    # The vocabulary of a text encoder.
+    "word_vectors": T.StructType([
+        T.StructField("word", T.StringType()),
+        T.StructField("vector", T.ArrayType(T.FloatType())),
+    ]),
 }
 
 
