@@ -26,24 +26,26 @@ def _units(text: str) -> np.ndarray:
 
 
 def without_copies(documents: DataFrame, id: str = "doc_id", text: str = "text", least: int = LEAST_BYTES,
-                   keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] = (), seed: int = SEED_BYTES, earlier: bool = False, spared: bytes = b"") -> DataFrame:
     """One row per document: `id`, n_bytes, n_removed, n_spans and kept (binary).
 
     With `keep`, those columns of `documents` come first instead of the id.
+    With `earlier`, the copy in the document with the smallest id stays, and so
+    do repeats within one document. Bytes in `spared` are never removed.
 
     `kept` joins the remaining bytes; a cut may fall inside a character. Null
     and empty texts have no bytes. Repeated rows are copies of each other. Rows
     without an id are left whole and not compared. Other columns are ignored.
     """
     rows = documents.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    found = repeated_windows(rows.filter("id is not null"), _units, least, min(SEED_BYTES, least), earlier=False)
+    found = repeated_windows(rows.filter("id is not null"), _units, least, min(seed, least), earlier=earlier)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         out = []
         for whole, parts in zip(texts, ranges):
             content = np.frombuffer(whole.encode(), np.uint8)
-            gone = covered(len(content), parts, least)
+            gone = covered(len(content), parts, least) & ~np.isin(content, np.frombuffer(spared, np.uint8))
             spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
             out.append((len(content), int(gone.sum()), spans, content[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])

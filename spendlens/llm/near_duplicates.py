@@ -5,30 +5,31 @@ least 75 percent. Documents with equal sets are joined first and take part as
 one. The others are compared along random trees:
 
 * a tree puts documents that agree in one minwise token into one node;
-* documents of a small node are compared exhaustively, by sketches of 128 bytes;
-* in a node that is too large, every document is compared with one of them, the
-  pivot, and the node branches: further minwise tokens are chosen (two the
-  first time, then a pair read as one) and each deals its documents into new
-  nodes. A pair right at the threshold meets in a small node of a tree in two to three
-  cases of four, so `TREES` independent trees find practically every link.
-
-Candidate pairs are confirmed on the full sets of their two texts, first one
-pair per document, then those whose documents are still apart. Only groups are
-asked for, so documents that confirmed links already connect are not compared
-again, and a node whose documents are all connected is finished.
+* within a node, sketches of 128 bytes tell which documents may be connected.
+  The search spreads from document to document and only looks at those not yet
+  reached, so a thousand near copies cost little more than one comparison each;
+* what may be connected is searched once more in the same way on the full
+  shingle sets. A node of n documents gives at most n - 1 links, all exact;
+* a node too large for one task is compared with one of its documents, the
+  pivot. What that connects is one group. If little else is left, it meets the
+  group's documents block by block; otherwise the node branches, and further
+  minwise tokens deal all its documents into new nodes.
+
+A pair right at the threshold agrees in a token in three cases of four, so
+`TREES` independent trees find practically every link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from spendlens.llm.components import components
 from spendlens.llm.frames import bound_batches, discard, stored
@@ -39,15 +40,10 @@ SIMILAR_PERCENT = 75
 SKETCHED = 256
 TOKENS = 64
 TREES = 12
-# Levels after which each document tests its best pair; all other pairs wait for the end.
-WAVES = 2
-SMALL_NODE = 1000
-# Sketch agreement: below the first value a pair cannot reach the threshold
-# (five standard deviations), above the second it is as good as sure to.
-MAYBE, SURELY = 0.62, 0.88
-# Agreement from which a document stays with a large node's pivot and leaves the
-# tree. Every tree has another pivot.
-TIED = 0.85
+# Documents of a node that one task compares.
+NODE_ROWS = 20_000
+# Sketch agreement below which a pair cannot reach the threshold (4.6 standard deviations).
+MAYBE = 0.62
 
 _FACTORS = np.random.default_rng(20240501).integers(0, 2**63, SKETCHED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -88,49 +84,110 @@ def described(text: Column) -> Column:
     return run(text)
 
 
-def node_pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int, float]]:
-    """Candidate pairs (a, b, near) of one small node, between different groups only.
+def reached(count: int, close: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Connected parts of `count` documents: the part of each, and the links that connect them.
 
-    Documents that surely belong together are tied in a star; doubtful pairs
-    are named in full, but only between different stars. Sets whose sizes
-    differ by too much cannot be similar, whatever they share.
+    `close(n, rest)` tells which documents of `rest` are close to n.
     """
-    order = np.argsort(ids)
-    ids, sizes, sketches = ids[order], sizes[order], sketches[order]
-    star = np.unique(groups[order], return_inverse=True)[1]
-    pairs, doubtful = [], []
-    for n in range(len(ids) - 1):
-        near = agreement(sketches[n], sketches[n + 1:])
-        after, size = sizes[n + 1:], sizes[n]
-        fit = 100 * np.minimum(after, size) >= SIMILAR_PERCENT * np.maximum(after, size)
-        for other in np.flatnonzero((near >= MAYBE) & fit & (star[n + 1:] != star[n])) + n + 1:
-            if near[other - n - 1] < SURELY:
-                doubtful.append((n, other, near[other - n - 1]))
-            elif star[other] != star[n]:
-                pairs.append((ids[n], ids[other], near[other - n - 1]))
-                star[star == star[other]] = star[n]
-    return pairs + [(ids[a], ids[b], at) for a, b, at in doubtful if star[a] != star[b]]
-
-
-def _compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the nodes of a partition that is sorted by node."""
-    rest = None
+    part, links, rest = np.full(count, -1), [], np.arange(count)
+    while len(rest):
+        start, rest = int(rest[0]), rest[1:]
+        part[start], waiting = start, [start]
+        while waiting and len(rest):
+            n = waiting.pop()
+            hit = close(n, rest)
+            if hit.any():
+                new = rest[hit].tolist()
+                part[new] = start
+                links += [(n, m) for m in new]
+                waiting += new
+                rest = rest[~hit]
+    return part, links
+
+
+def _by_key(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """The groups of a partition that is sorted by `key`; a group may span batches."""
+    open_rows: list[pd.DataFrame] = []
     for batch in chain(batches, [None]):
-        rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch])
-        if rows is None or not len(rows):
+        if batch is not None and not len(batch):
             continue
-        nodes = rows["node"].to_numpy()
-        # The last node may go on in the next batch.
-        end = len(nodes) if batch is None else int(np.searchsorted(nodes, nodes[-1]))
-        rest = None if batch is None else rows.iloc[end:]
-        starts = [0, *(np.flatnonzero(np.diff(nodes[:end])) + 1), end] if end else [0]
-        ids, groups, sizes = (rows[c].to_numpy() for c in ("id", "group", "n_shingles"))
-        pairs = []
-        for a, b in zip(starts[:-1], starts[1:]):
-            if b - a > 1:
-                sketches = np.frombuffer(b"".join(rows["sketch"].iloc[a:b]), np.uint8).reshape(b - a, -1)
-                pairs += node_pairs(ids[a:b], groups[a:b], sizes[a:b], sketches)
-        yield pd.DataFrame(pairs, columns=["a", "b", "near"]).astype({"a": "int64", "b": "int64", "near": float})
+        keys = None if batch is None else batch[key].to_numpy()
+        if open_rows and (batch is None or keys[0] != open_rows[0][key].iat[0]):
+            yield pd.concat(open_rows) if len(open_rows) > 1 else open_rows[0]
+            open_rows = []
+        if batch is None:
+            return
+        edges = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
+        for a, b in zip(edges[:-2], edges[1:-1]):
+            yield pd.concat([*open_rows, batch.iloc[a:b]]) if open_rows else batch.iloc[a:b]
+            open_rows = []
+        open_rows.append(batch.iloc[edges[-2]:])
+
+
+def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(part, id): the documents of each node that sketches connect. Equal parts of different trees get one name."""
+    found: list[tuple[int, np.ndarray]] = []
+    for node in _by_key(batches, "node"):
+        if len(node) > 1:
+            node = node.sort_values("id")
+            ids, sizes = node["id"].to_numpy(), node["n_shingles"].to_numpy()
+            sketches = np.frombuffer(b"".join(node["sketch"]), np.uint8).reshape(len(node), -1)
+
+            def close(n: int, rest: np.ndarray) -> np.ndarray:
+                fit = 100 * np.minimum(sizes[rest], sizes[n]) >= SIMILAR_PERCENT * np.maximum(sizes[rest], sizes[n])
+                fit[fit] = agreement(sketches[n], sketches[rest[fit]]) >= MAYBE
+                return fit
+
+            part, links = reached(len(ids), close)
+            for start in {int(part[n]) for n, _ in links}:
+                members = ids[part == start]
+                found.append((xxh64_intdigest(members.tobytes()) - (1 << 63), members))
+        if sum(len(m) for _, m in found[-100:]) > 10_000 or len(found) > 10_000:
+            yield _part_rows(found)
+            found = []
+    yield _part_rows(found)
+
+
+def _part_rows(found: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    sizes = [len(m) for _, m in found]
+    return pd.DataFrame({"part": np.repeat(np.array([k for k, _ in found], np.int64), sizes),
+                         "id": np.concatenate([m for _, m in found]) if found else np.empty(0, np.int64)})
+
+
+def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the documents of each part, found on their full shingle sets."""
+    for rows in _by_key(batches, "part"):
+        ids = rows["id"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        mark = np.zeros(int(codes.max()) + 1, np.int64)
+        # The shingles of the documents not yet reached, kept until these change.
+        held = {"rest": np.arange(len(ids)), "codes": codes}
+
+        def close(n: int, rest: np.ndarray) -> np.ndarray:
+            if len(rest) != len(held["rest"]):
+                stay = np.isin(held["rest"], rest, assume_unique=True)
+                held["codes"] = held["codes"][np.repeat(stay, sizes[held["rest"]])]
+                held["rest"] = rest
+            own = codes[starts[n]:starts[n] + sizes[n]]
+            mark[own] = 1
+            common = np.add.reduceat(mark[held["codes"]], np.cumsum(sizes[rest]) - sizes[rest])
+            mark[own] = 0
+            return 100 * common >= SIMILAR_PERCENT * (sizes[rest] + sizes[n] - common)
+
+        links = reached(len(ids), close)[1]
+        if links:
+            yield pd.DataFrame(ids[np.array(links)], columns=["a", "b"])
+
+
+def shingles_of(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
+
+    return run(text)
 
 
 def _agreement(one: Column, other: Column) -> Column:
@@ -153,73 +210,55 @@ def _grouped(rows: DataFrame, groups: DataFrame, id: str = "id", group: str = "g
     return rows.join(known, id, "left").withColumn(group, F.coalesce("known", id)).drop("known")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose documents are not connected yet."""
-    both = _grouped(_grouped(pairs, groups, "a", "group_a"), groups, "b", "group_b")
-    return both.filter("group_a != group_b").select(*pairs.columns)
-
-
-def _one_each(pairs: DataFrame) -> DataFrame:
-    """For each document the most promising of its pairs.
-
-    Among sure pairs all choose by the same order of partners, so a group
-    gathers around few of its documents.
-    """
-    sides = pairs.select("a", "b", "near").union(pairs.select("b", "a", "near")).toDF("id", "other", "near")
-    rank = F.struct(F.when(F.col("near") >= SURELY, -1.0).otherwise(-F.col("near")), F.xxhash64("other"), "other")
-    best = sides.groupBy("id").agg(F.min_by("other", rank).alias("other"))
-    return best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-
-
 def linked_groups(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, component_id) for every document that has a link.
 
     `sets` has id, n_shingles, tokens and sketch, `texts` has id and text.
     """
     roots = F.explode(F.array(*(F.xxhash64(F.lit(t), F.col("tokens")[t]) for t in range(TREES))))
-    level = sets.select(roots.alias("node"), "id", "n_shingles", "sketch", F.col("id").alias("group"))
-    groups, links, waiting = None, None, []
-
-    def confirm(pairs: DataFrame) -> None:
-        nonlocal groups, links
-        sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        more = stored(sides.filter(_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
-        links = more if links is None else links.union(more)
-        groups = stored(components(links))
-
+    columns = ["node", "id", "n_shingles", "sketch"]
+    level = sets.select(roots.alias("node"), *columns[1:])
+    links = None
     for depth in count():
-        sizes = level.groupBy("node").agg(F.count("*").alias("size"), (F.min("group") < F.max("group")).alias("open"))
-        large = stored(sizes.filter(F.col("size") > SMALL_NODE))
+        large = stored(level.groupBy("node").agg(F.count("*").alias("size")).filter(F.col("size") > NODE_ROWS))
         small = level.join(large, "node", "left_anti").repartition("node").sortWithinPartitions("node")
-        found = small.mapInPandas(_compare_nodes, "a long, b long, near double")
-        # The pivot depends on the node's name, so that trees have different ones.
+        suspects = stored(small.mapInPandas(_suspects, "part long, id long").distinct())
+        full = texts.join(suspects.select("id").distinct(), "id").select("id", shingles_of(F.col("text")).alias("shingles"))
+        parts = suspects.join(full, "id").repartition("part").sortWithinPartitions("part")
+        more = stored(parts.mapInPandas(_confirmed, "a long, b long"))
+        links = more if links is None else links.union(more)
+        if large.isEmpty():
+            return components(links)
+        rows = level.join(large, "node")
         pivot = F.min_by(F.struct("id", "n_shingles", "sketch"), F.xxhash64("node", "id")).alias("pivot")
-        rows = level.join(large.filter("open").select("node"), "node")
-        rows = rows.join(rows.groupBy("node").agg(pivot), "node")
+        rows = stored(rows.join(rows.groupBy("node").agg(pivot), "node"))
         fit = 100 * F.least("n_shingles", "pivot.n_shingles") >= SIMILAR_PERCENT * F.greatest("n_shingles", "pivot.n_shingles")
-        rows = stored(rows.select("node", "id", "n_shingles", "sketch", "group", F.col("pivot.id").alias("pivot"), fit.alias("fit"),
-                                  _agreement(F.col("sketch"), F.col("pivot.sketch")).alias("near")))
-        tied = rows.filter((F.col("id") != F.col("pivot")) & F.col("fit") & (F.col("near") >= MAYBE)).select(
-            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"), "near")
-        pairs = stored(found.union(tied).distinct())
-        waiting.append(pairs)
-        if depth < WAVES:
-            confirm(stored(_one_each(_apart(pairs, groups) if groups else pairs)))
-        if rows.isEmpty():
-            break
-        branches = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(depth), F.lit(n)), F.lit(TOKENS)).cast("int")
-                                       for n in range(1 if depth else 2))))
-        going = rows.filter((F.col("id") == F.col("pivot")) | (F.col("near") < TIED)).select(
-            "node", "id", "n_shingles", "sketch", branches.alias("chosen"))
-        going = _grouped(going.join(sets.select("id", "tokens"), "id"), groups)
-        token = F.element_at("tokens", F.col("chosen") + 1)
-        # Later levels take the next token as well, which halves their number.
-        following = F.element_at("tokens", (F.col("chosen") + 1) % TOKENS + 1) if depth else F.lit(0)
-        level = stored(going.select(
-            F.xxhash64("node", "chosen", token, following).alias("node"), "id", "n_shingles", "sketch", "group"))
+        near = rows.filter(fit & (F.col("id") != F.col("pivot.id"))).filter(_agreement(F.col("sketch"), F.col("pivot.sketch")) >= MAYBE)
+        pairs = near.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
+        sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        links = links.union(stored(sides.filter(_similar(F.col("text_a"), F.col("text_b"))).select("a", "b")))
+        level = stored(_next_level(rows, stored(components(links)), sets, depth).select(*columns))
         discard(rows)
-    confirm(stored(_apart(reduce(DataFrame.union, waiting).select("a", "b").distinct(), groups)))
-    return groups
+
+
+def _next_level(rows: DataFrame, groups: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
+    """New nodes for the documents of large ones, whose pivots have gathered their groups."""
+    half = NODE_ROWS // 2
+    rows = _grouped(rows.withColumn("pivot_id", F.col("pivot.id")), groups)
+    rows = _grouped(rows, groups, "pivot_id", "pivot_group").withColumn("with_pivot", F.col("group") == F.col("pivot_group"))
+    counts = rows.groupBy("node").agg(F.count_if("with_pivot").alias("gathered"), F.count_if(~F.col("with_pivot")).alias("others"))
+    rows = rows.join(counts.filter("others > 0"), "node")
+    # Few others: each meets the whole group, which is split into blocks.
+    blocks = F.ceil(F.col("gathered") / half).cast("int")
+    block = F.when(F.col("with_pivot"), F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
+    met = rows.filter(F.col("others") <= half).withColumn("block", F.explode(block)).withColumn("node", F.xxhash64("node", F.lit("block"), "block"))
+    # Many: two pairs of further tokens deal all documents into new nodes.
+    chosen = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(depth), F.lit(n)), F.lit(TOKENS)).cast("int") for n in range(2))))
+    going = rows.filter(F.col("others") > half).withColumn("chosen", chosen).join(sets.select("id", "tokens"), "id")
+    tokens = [F.element_at("tokens", (F.col("chosen") + n) % TOKENS + 1) for n in range(2)]
+    going = going.withColumn("node", F.xxhash64("node", "chosen", *tokens))
+    columns = ["node", "id", "n_shingles", "sketch"]
+    return met.select(*columns).union(going.select(*columns))
 
 
 def _similar(one: Column, other: Column) -> Column:

@@ -73,9 +73,36 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert all(r["kept"] == (r["component_id"] == n) for n, r in found.items())
 
 
+def test_members_of_large_groups_keep_their_other_links(spark, monkeypatch):
+    """Three thousand near copies, and documents that are close to one of them but not to most."""
+    rng = random.Random(8)
+    base = [f"w{n}" for n in range(200)]
+    rows = []
+    for n in range(3000):
+        copy = list(base)
+        for at in rng.sample(range(200), 2):
+            copy[at] = f"c{n}-{at}"
+        rows.append(copy)
+    for n in range(120):
+        copy = list(rows[rng.randrange(3000)])
+        for at in range(0, 200, 50):
+            copy[at + rng.randrange(40)] = f"x{n}-{at}"
+        rows.append(copy)
+    sets = [set(shingle_set(" ".join(r)).tolist()) for r in rows]
+    share = lambda a, b: 100 * len(a & b) >= 75 * len(a | b)
+    assert any(sum(share(s, o) for o in sets[:3000]) < 1500 for s in sets[3000:])
+    linked = [any(share(s, o) for o in sets[:3000]) for s in sets[3000:]]
+    table = spark.createDataFrame([(n, " ".join(r)) for n, r in enumerate(rows)], "doc_id long, text string")
+    for most in (20_000, 2000):
+        monkeypatch.setattr(near_duplicates, "NODE_ROWS", most)
+        found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table.repartition(4)).collect()}
+        assert sum(found[n] == 0 for n in range(3000)) == 3000
+        assert sum(found[3000 + n] == 0 for n in range(120) if linked[n]) >= 0.99 * sum(linked)
+
+
 def test_large_nodes_branch(documents, monkeypatch):
     whole = {tuple(r) for r in near_duplicates.near_duplicates(documents).collect()}
-    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 4)
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 8)
     assert {tuple(r) for r in near_duplicates.near_duplicates(documents).collect()} == whole
 
 
