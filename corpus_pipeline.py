@@ -16,9 +16,23 @@ from spendlens.llm.frames import stored
 from spendlens.llm.jobs import corpus_table
 
 
+# Repeated passages of at least this many bytes are cut, and the seeds they are found by.
+PASSAGE_BYTES, PASSAGE_SEED = 200, 64
+
+
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns `used`, and all others in one, so that no name clashes with those an operator adds."""
+    others = [c for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others).alias("others_")) if others else docs
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[c if c in docs.columns and c in ("doc_id", "text", "source") else F.col(f"others_.`{c}`") for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return quality_rules.judge(docs).filter("kept").select(*docs.columns)
+    """Drop the documents that the quality rules reject; texts without words are among them."""
+    return _unpacked(quality_rules.judge(_packed(docs, "doc_id", "text", "source")).filter("kept"), docs.columns)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -32,15 +46,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once out of the texts.
+    """Cut passages of 200 bytes or more that a document with a smaller id holds already.
 
-    A character that a cut splits goes as well. A text that was one long copy
-    stays as an empty document, and `n_chars` follows the text.
+    The first copy stays, and so do line breaks. A character that a cut splits
+    goes as well. A text that was one long copy stays as a document without
+    words, null texts stay null, and `n_chars` follows the text.
     """
-    kept = byte_repeats.without_copies(docs, keep=docs.columns)
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")).otherwise(F.col("text"))
-    changed = kept.withColumn("text", text)
-    return changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    cut = byte_repeats.without_copies(_packed(docs, "doc_id", "text"), keep=["doc_id", "text", "others_"], least=PASSAGE_BYTES,
+                                      seed=PASSAGE_SEED, earlier=True, spared=b"\n")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    changed = F.col("n_removed") > 0
+    columns = {"doc_id": F.col("doc_id"), "text": F.when(changed, text).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(changed, F.length(text)).otherwise(F.col("others_.n_chars"))
+    return cut.select(*[columns.get(c, F.col(f"others_.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
