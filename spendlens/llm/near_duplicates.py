@@ -223,7 +223,9 @@ def linked_groups(sets: DataFrame, texts: DataFrame) -> DataFrame:
         large = stored(level.groupBy("node").agg(F.count("*").alias("size")).filter(F.col("size") > NODE_ROWS))
         small = level.join(large, "node", "left_anti").repartition("node").sortWithinPartitions("node")
         suspects = stored(small.mapInPandas(_suspects, "part long, id long").distinct())
-        full = texts.join(suspects.select("id").distinct(), "id").select("id", shingles_of(F.col("text")).alias("shingles"))
+        # Written first: Spark then knows how few they are, and need not shuffle all texts to find theirs.
+        wanted = stored(suspects.select("id").distinct())
+        full = texts.join(wanted, "id").select("id", shingles_of(F.col("text")).alias("shingles"))
         parts = suspects.join(full, "id").repartition("part").sortWithinPartitions("part")
         more = stored(parts.mapInPandas(_confirmed, "a long, b long"))
         links = more if links is None else links.union(more)
