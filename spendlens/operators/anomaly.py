@@ -572,6 +572,12 @@ def combine_votes(lof: DataFrame | None, ocsvm: DataFrame | None, ae: DataFrame
         "is_anomaly", F.col("anomaly_votes") >= min_votes)
 
 
+def detector_votes(points: DataFrame) -> DataFrame:
+    """Votes of all three detectors on standardized cells, which are computed once for the three."""
+    points = materialize(points)
+    return combine_votes(lof_scores(points), ocsvm_scores(points), autoencoder_scores(points), points)
+
+
 def anomaly_timeline(scored: DataFrame) -> DataFrame:
     """Per account and month: spending, anomalous cells and whether any exist."""
     return (scored.groupBy(K, "month")

@@ -9,6 +9,8 @@ months up to the range end; budgets and forecasts use all history.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +33,11 @@ def analysis_sections(expenses: DataFrame, budgets: DataFrame, vectors: DataFram
     panel = P.monthly_panel(expenses, keep_exact=True)
     in_range = L.expenses_in_range(expenses, from_date, to_date)
     feats = P.months_in_range(P.timeseries_features(panel), from_date, to_date)
-    points = A.standardized_features(expenses, budgets)
-    votes = A.combine_votes(A.lof_scores(points), A.ocsvm_scores(points), A.autoencoder_scores(points), points)
+    votes = A.detector_votes(A.standardized_features(expenses, budgets))
     scored = P.months_in_range(votes.join(panel.select(*P.CELL, "amount"), P.CELL), from_date, to_date)
     forecasts = R.with_history_mean(R.best_forecast(R.model_scores(R.fitted_predictions(panel, budgets))), panel)
     pairs = D.distribution_pairs(panel, to_date)
-    pts = C.vector_points(vectors)
+    pts = C.points_of(in_range, vectors)
     return {
         "features": feats.withColumn("month_label", P.month_label(F.col("month"))),
         "anomalies": scored,
@@ -80,6 +81,69 @@ def spending_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     return write_report(sections, f"{work_dir(spark)}/reports/{rid}")
 
 
+class ChartStore:
+    """One folder per chart dataset, each row with its account."""
+
+    def __init__(self, path: str):
+        self.path, self.charts = path, []
+
+    def add(self, chart: str, df: DataFrame) -> DataFrame:
+        """Store a dataset and read it back, so that others can build on it without computing it again."""
+        df.write.parquet(f"{self.path}/{chart}")
+        self.charts.append(chart)
+        return df.sparkSession.read.schema(df.schema).parquet(f"{self.path}/{chart}")
+
+    def index(self, spark: SparkSession) -> DataFrame:
+        """(account_id, chart, row_count) of what is stored."""
+        counts = [spark.read.parquet(f"{self.path}/{c}").groupBy("account_id").agg(F.count("*").alias("row_count"))
+                  .select("account_id", F.lit(c).alias("chart"), "row_count") for c in self.charts]
+        return reduce(DataFrame.unionByName, counts)
+
+
+def store_charts(expenses: DataFrame, budgets: DataFrame, vectors: DataFrame, from_date: str, to_date: str, path: str) -> ChartStore:
+    """Store the dataset behind every chart of the analysis report, for all accounts.
+
+    Spending charts use the exact days of the range, anomaly charts its whole
+    months, drift charts all months up to its last one, and budgets and
+    forecasts all history. Anomalies are the votes of all three detectors.
+    """
+    store = ChartStore(path)
+    panel = P.monthly_panel(expenses, keep_exact=True)
+    in_range = L.expenses_in_range(expenses, from_date, to_date)
+    store.add("range_comparison", S.category_totals(in_range))
+    store.add("monthly_trends", S.monthly_trend(expenses, from_date, to_date))
+    store.add("category_breakdown", S.category_breakdown(in_range))
+    store.add("budget_vs_actual", B.budget_metrics(panel, budgets))
+
+    votes = A.detector_votes(A.standardized_features(expenses, budgets))
+    scored = store.add("anomaly_scatter", P.months_in_range(votes.join(panel.select(*P.CELL, "amount"), P.CELL), from_date, to_date))
+    store.add("anomaly_timeline", A.anomaly_timeline(scored))
+    store.add("anomaly_heatmap", A.anomaly_heatmap(scored))
+
+    best = R.with_history_mean(R.best_forecast(R.model_scores(R.fitted_predictions(panel, budgets))), panel)
+    best = store.add("predictions", best)
+    store.add("prediction_confidence", best.select(*R.SERIES, "target_month", "predicted_amount", "confidence_low", "confidence_high"))
+    store.add("model_performance", best.select(*R.SERIES, "model", "model_score"))
+
+    points = C.points_of(in_range, vectors)
+    places = C.project_embeddings(points).select("account_id", "description", "pc1", "pc2")
+    clusters = C.kmeans_clusters(points).select("account_id", "description", "cluster_id").join(places, ["account_id", "description"])
+    clusters = store.add("cluster_embeddings", clusters)
+    clusters.groupBy("account_id", "cluster_id").agg(F.count("*").alias("points")).write.parquet(f"{path}/cluster_distribution")
+
+    pairs = D.distribution_pairs(panel, to_date)
+    store.add("drift_timeline", D.drift_history(pairs))
+    store.add("drift_contributors", D.psi_contributors(pairs))
+    store.add("category_distribution_shift", D.distribution_shift(pairs))
+    return store
+
+
+def report_chart_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Store the data of all charts in a new folder and return an index of it."""
+    tables = (read_table(spark, root, name) for name in ("expenses", "budgets", "description_vectors"))
+    return store_charts(*tables, cfg.RANGE_FROM, cfg.RANGE_TO, f"{work_dir(spark)}/charts/{uuid.uuid4().hex}").index(spark)
+
+
 def model_store_rows(expenses: DataFrame, budgets: DataFrame) -> DataFrame:
     """Fitted scalers, detectors and chosen regressors as rows keyed by
     (account_id, kind, category). `params` holds the numbers a later run needs
