@@ -264,6 +264,8 @@ def ocsvm_dual(x: np.ndarray, nu: float = 0.05, tol: float = 1e-7, max_iter: int
         alpha[i] += step
         alpha[j] -= step
         grad += step * (kern[:, i] - kern[:, j])
+    else:
+        raise RuntimeError(f"the one-class SVM of {n} cells has not converged after {max_iter} steps")
     free = (alpha > 1e-12) & (alpha < 1.0 - 1e-12)
     if free.any():
         rho = grad[free].mean()
