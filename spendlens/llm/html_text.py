@@ -2,14 +2,16 @@
 
 Each element of a page is content or not. What it looks like (tag, class names,
 length, share of link text) speaks for one or the other, and so does its
-parent: potentials between parent and child are learned apart for inline and
-block elements. Messages passed from the leaves to the root and back give each
+parent: potentials between parent and child are learned apart for inline elements,
+blocks of text and containers. Messages passed from the leaves to the root and back give each
 element's exact probability. The model is trained on labelled pages.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,6 +30,8 @@ IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript scri
 NESTED = frozenset("noscript object svg template".split())
 TAGS = ["article", "main", "section", "div", "p", "h1", "h2", "h3", "li", "ul", "ol", "table", "td", "pre", "blockquote", "nav",
         "header", "footer", "aside", "form", "a", "body", "label"]
+# Blocks that hold text or lists of it, rather than a part of the page.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table tbody thead tr td th caption".split())
 FURNITURE = ["nav", "menu", "header", "footer", "sidebar", "aside", "ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "banner",
              "cookie", "cookies", "consent", "notice", "popup", "modal", "comment", "comments", "share", "social", "related", "promo",
              "subscribe", "newsletter", "login", "search", "breadcrumb", "breadcrumbs", "widget", "copyright"]
@@ -118,6 +122,14 @@ class Page(HTMLParser):
             self.pieces.append((self.open[-1], self.block, data))
 
 
+KINDS = 3
+
+
+def kind(tag: str) -> int:
+    """0 for inline elements, 1 for blocks of text, 2 for containers."""
+    return 0 if tag in INLINE else 1 if tag in TEXT_BLOCKS else 2
+
+
 def looks(page: Page) -> np.ndarray:
     """One row of features per element."""
     size = len(page.tags)
@@ -128,16 +140,18 @@ def looks(page: Page) -> np.ndarray:
         linked[n] = chars[n] if page.tags[n] == "a" else linked[n]
         chars[page.parents[n]] += chars[n]
         linked[page.parents[n]] += linked[n]
-    x = np.zeros((size, len(TAGS) + 7))
+    own = np.zeros((size, 6))
+    own[:, 0], own[:, 1] = np.log1p(chars) / 8, linked / np.maximum(chars, 1)
+    own[:, 2], own[:, 3] = chars < 40, 1
+    tags = np.zeros((size, len(TAGS)))
     for n, tag in enumerate(page.tags):
         if tag in TAGS:
-            x[n, TAGS.index(tag)] = 1
-        x[n, -7] = bool(page.names[n] & _FURNITURE)
-        x[n, -6] = bool(page.names[n] & _CONTENT)
-    density = linked / np.maximum(chars, 1)
-    x[:, -5], x[:, -4] = np.log1p(chars) / 8, density > 0.5
-    x[:, -3], x[:, -2], x[:, -1] = density, chars < 40, 1
-    return x
+            tags[n, TAGS.index(tag)] = 1
+        own[n, 4] = bool(page.names[n] & _FURNITURE)
+        own[n, 5] = bool(page.names[n] & _CONTENT)
+    # A name or a link says something else about a paragraph than about a part of the page.
+    sort = np.array([kind(tag) for tag in page.tags])
+    return np.hstack([tags] + [own * (sort == k)[:, None] for k in range(KINDS)])
 
 
 _FURNITURE, _CONTENT = frozenset(FURNITURE), frozenset(CONTENT)
@@ -147,9 +161,8 @@ def marginals(page: Page, x: np.ndarray, weights: np.ndarray, edges: np.ndarray)
     """Probability of content per element, and of each parent-child pair of states, by sum-product."""
     size = len(page.tags)
     own = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-    ties = np.exp(edges)  # [inline or block][parent][child]
-    kinds = [0 if tag in INLINE else 1 for tag in page.tags]
-    t = ties.tolist()
+    t = np.exp(edges).tolist()  # [kind][parent][child]
+    kinds = [kind(tag) for tag in page.tags]
     below = [[1 - p, p] for p in own.tolist()]  # own evidence times messages from below
     up = [[1.0, 1.0] for _ in range(size)]
     for n in range(size - 1, 0, -1):
@@ -160,7 +173,7 @@ def marginals(page: Page, x: np.ndarray, weights: np.ndarray, edges: np.ndarray)
         p0, p1 = parent[0] * up[n][0], parent[1] * up[n][1]
         total = p0 + p1
         parent[0], parent[1] = p0 / total, p1 / total
-    belief, pairs = [list(below[0])], np.zeros((size, 2, 2))
+    belief, pairs = [list(below[0])], [[0.0] * 4]
     for n in range(1, size):
         k, parent, (b0, b1) = t[kinds[n]], belief[page.parents[n]], below[n]
         # What the parent believes without this child's own message.
@@ -168,39 +181,41 @@ def marginals(page: Page, x: np.ndarray, weights: np.ndarray, edges: np.ndarray)
         joint = [a0 * k[0][0] * b0, a0 * k[0][1] * b1, a1 * k[1][0] * b0, a1 * k[1][1] * b1]
         total = sum(joint) or 1.0
         belief.append([(joint[0] + joint[2]) / total, (joint[1] + joint[3]) / total])
-        pairs[n] = np.array(joint).reshape(2, 2) / total
-    return np.array(belief)[:, 1], pairs
+        pairs.append([value / total for value in joint])
+    return np.array(belief)[:, 1], np.array(pairs).reshape(size, 2, 2)
 
 
 def labels_of(page: Page) -> np.ndarray:
-    """Labels of a training page: the marked element, what it holds, and what holds it."""
+    """Labels of a training page: the marked element and what it holds, without the parts marked off."""
     y = np.zeros(len(page.tags), np.int64)
     for n in range(1, len(page.tags)):
-        mark = page.marks[n]
-        y[n] = 0 if "data-off" in mark else 1 if "data-main" in mark else y[page.parents[n]] * (page.marks[page.parents[n]].get("wraps") is None)
-        if "data-main" in mark:
-            above = page.parents[n]
-            while above >= 0:
-                y[above], page.marks[above] = 1, page.marks[above] | {"wraps": ""}
-                above = page.parents[above]
+        y[n] = 0 if "data-off" in page.marks[n] else 1 if "data-main" in page.marks[n] else y[page.parents[n]]
     return y
 
 
-def train(pages: list[str], steps: int = 300, rate: float = 0.3, ridge: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of looks and ties that make the labels of the pages most likely."""
-    known = [(page := Page(html), looks(page), labels_of(page)) for html in pages]
-    weights, edges = np.zeros(known[0][1].shape[1]), np.zeros((2, 2, 2))
-    for _ in range(steps):
-        slope, pull = -ridge * weights, -ridge * edges
-        for page, x, y in known:
-            belief, pairs = marginals(page, x, weights, edges)
-            slope = slope + x.T @ (y - belief) / len(known)
-            for n in range(1, len(y)):
-                kind = 0 if page.tags[n] in INLINE else 1
-                pull[kind] -= pairs[n] / len(known)
-                pull[kind, y[page.parents[n]], y[n]] += 1 / len(known)
-        weights, edges = weights + rate * slope, edges + rate * pull
-    return weights, edges
+@cache
+def train(pages: tuple[str, ...], steps: int = 150, rate: float = 0.1, ridge: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of looks and ties that make the labels of the pages most likely, by steps of adaptive length."""
+    known = []
+    for html in pages:
+        page = Page(html)
+        y, kinds = labels_of(page), np.array([kind(tag) for tag in page.tags])
+        seen = np.zeros((KINDS, 2, 2))
+        np.add.at(seen, (kinds[1:], y[page.parents[1:]], y[1:]), 1)
+        known.append((page, looks(page), y, kinds, seen))
+    cut = known[0][1].shape[1]
+    values = np.zeros(cut + KINDS * 4)
+    mean, square = np.zeros_like(values), np.zeros_like(values)
+    for step in range(1, steps + 1):
+        slope = -ridge * values
+        for page, x, y, kinds, seen in known:
+            belief, pairs = marginals(page, x, values[:cut], values[cut:].reshape(KINDS, 2, 2))
+            expected = np.zeros((KINDS, 2, 2))
+            np.add.at(expected, kinds[1:], pairs[1:])
+            slope += np.concatenate([x.T @ (y - belief), (seen - expected).ravel()]) / len(known)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        values = values + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return values[:cut], values[cut:].reshape(KINDS, 2, 2)
 
 
 def main_text(html: str | None, model: tuple[np.ndarray, np.ndarray]) -> str:
@@ -217,13 +232,15 @@ def main_text(html: str | None, model: tuple[np.ndarray, np.ndarray]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def extracted(html: Column, pages: list[str] = PAGES) -> Column:
+def extracted(html: Column, pages: Sequence[str] = PAGES) -> Column:
     """The main text of each whole page; null and empty pages have an empty one.
 
-    `pages` are the labelled pages to train on; training takes a second or two.
+    `pages` are the labelled pages to train on; training takes about five
+    seconds, once per program. Texts of any length are read whole; repeated
+    rows get equal texts.
     """
     bound_batches(SparkSession.active())
-    model = train(pages)
+    model = train(tuple(pages))
 
     @F.pandas_udf("string")
     def run(texts: pd.Series) -> pd.Series:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import bpe, byte_repeats, decontamination, html_text, near_duplicates, quality_rules, sharding, substring_dedup, toxicity
 from spendlens.llm.components import components
+from spendlens.llm.labelled_pages import page as labelled_page
 from spendlens.llm.shingles import overlap, shingle_set
 
 SCHEMA = "doc_id long, text string, source string, id int, at int"
@@ -205,6 +206,28 @@ def test_page_text():
     assert html_text.main_text(None, model) == html_text.main_text("", model) == ""
 
 
+@pytest.mark.parametrize("block, kept", [
+    ("<p><a href=x>A whole paragraph in one link</a></p>", "A whole paragraph in one link"),
+    ("<ul><li><a href=x>One</a></li><li><a href=y>Two</a></li></ul>", "One\nTwo"),
+    ('<p id="search-results">These were the results.</p>', "These were the results."),
+    ('<div class="comments"><p>I like it.</p></div>', ""), ("<nav><a href=x>Next</a></nav>", "")])
+def test_articles_keep_links_and_lose_furniture(block, kept):
+    text = "A long enough sentence about boats and harbours, written only for this test. " * 3
+    page = f"<body><nav><ul><li><a href=x>Home</a></ul></nav><article><h1>Title</h1><p>{text}</p>{block}<p>{text}</p></article><footer>(c) me</footer>"
+    expected = "\n".join(part for part in ("Title", text.strip(), kept, text.strip()) if part)
+    assert html_text.main_text(page, html_text.train(html_text.PAGES)) == expected
+
+
+def test_unseen_labelled_pages():
+    model, right = html_text.train(html_text.PAGES), 0
+    for number in range(1000, 1200):
+        page = html_text.Page(labelled_page(number))
+        content = html_text.marginals(page, html_text.looks(page), *model)[0] > 0.5
+        with_text = [at for at, _, text in page.pieces if text.strip()]
+        right += (content == html_text.labels_of(page))[with_text].all()
+    assert right >= 180
+
+
 @pytest.mark.parametrize("start, end", [
     ("<html><head><title>Name</title><meta charset=utf-8><body>", ""), ("<head><title>Name</title><noscript><p>No</p></noscript>", ""),
     ("<body><div><button>Buy</div>", ""), ("<body><div><select><option>One</div>", ""), ("<body><div><iframe src=x></div>", ""),
