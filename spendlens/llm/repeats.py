@@ -59,10 +59,10 @@ class Hashed:
         return mixed((self.sums[size:] - self.sums[:count]) * self.up[:count] + np.uint64(size))
 
 
-def blocks(units: np.ndarray, size: int, seed: int) -> pd.DataFrame:
-    """seed, block, at, n: every block of a document, its first window and their number."""
+def blocks(units: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """Rows seed, block, at, n: every block of a document, its first window and their number."""
     if len(units) < size:
-        return pd.DataFrame({"seed": [], "block": [], "at": [], "n": []}, dtype="int64")
+        return np.empty((4, 0), np.int64)
     hashed = Hashed(units)
     runs = hashed.all(seed)
     # The place in the lowest bits makes the leftmost of equal runs the smallest.
@@ -78,23 +78,16 @@ def blocks(units: np.ndarray, size: int, seed: int) -> pd.DataFrame:
     n = np.diff(np.append(first, len(anchor)))
     # The place of the anchor in the block belongs to the block's identity.
     content = hashed.runs(first, first + n - 1 + size) ^ mixed((anchor[first] - first).astype(np.uint64))
-    return pd.DataFrame({"seed": runs[anchor[first]].view(np.int64), "block": content.view(np.int64), "at": first, "n": n})
+    return np.stack([runs[anchor[first]].view(np.int64), content.view(np.int64), first, n])
 
 
-def _since_first(rows: pd.DataFrame, sizes: list[int]) -> np.ndarray:
+def _since_first(block: np.ndarray, at: np.ndarray, sizes: list[int]) -> np.ndarray:
     """How far each block lies behind its first copy in its document; `sizes` counts the blocks of each document."""
     document = mixed(np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes))
-    _, first, which = np.unique(rows["block"].to_numpy().view(np.uint64) ^ document, return_index=True, return_inverse=True)
-    at = rows["at"].to_numpy()
+    _, first, which = np.unique(block.view(np.uint64) ^ document, return_index=True, return_inverse=True)
     return at - at[first][which] if len(at) else at
 
 
-def _rows(frames: list[pd.DataFrame], ids: list[int], columns: list[str]) -> pd.DataFrame:
-    sizes = [len(f) for f in frames]
-    out = {c: np.concatenate([f[c].to_numpy() for f in frames]) for c in columns}
-    return pd.DataFrame({"id": np.repeat(ids, sizes), **out}).astype("int64")
-
-
 def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size: int, seed: int, earlier: bool) -> DataFrame:
     """(id, ranges): per document the windows that repeat, as ranges of starts (at, n).
 
@@ -106,11 +99,13 @@ def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size:
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 100):
-                part = batch.iloc[at:at + 100]
+            for start in range(0, len(batch), 100):
+                part = batch.iloc[start:start + 100]
                 found = [blocks(units(t), size, seed) for t in part["text"]]
-                rows = _rows(found, part["id"].tolist(), ["seed", "block", "at", "n"])
-                yield rows.assign(back=_since_first(rows, [len(f) for f in found])) if earlier else rows
+                sizes = [f.shape[1] for f in found]
+                anchor, block, at, n = np.concatenate(found, axis=1)
+                rows = {"id": np.repeat(part["id"].to_numpy(np.int64), sizes), "seed": anchor, "block": block, "at": at, "n": n}
+                yield pd.DataFrame(rows | ({"back": _since_first(block, at, sizes)} if earlier else {}))
 
     every = stored(texts.mapInPandas(seeds, "id long, seed long, block long, at long, n long" + ", back long" * earlier))
     # Counts are written first: Spark then knows their size, and can split the join of a very common anchor.
@@ -130,11 +125,14 @@ def repeated_windows(texts: DataFrame, units: Callable[[str], np.ndarray], size:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for id, text, parts in zip(batch["id"], batch["text"], batch["blocks"]):
-                hashed = Hashed(units(text))
-                place = np.concatenate([np.arange(p["n"]) for p in parts])
-                at = np.repeat([p["at"] for p in parts], [p["n"] for p in parts]) + place
-                yield pd.DataFrame({"id": id, "at": at, "place": place, "window": hashed.runs(at, at + size).view(np.int64)})
+            for start in range(0, len(batch), 100):
+                part, found = batch.iloc[start:start + 100], []
+                for id, text, parts in zip(part["id"], part["text"], part["blocks"]):
+                    n = np.array([p["n"] for p in parts])
+                    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    at = np.repeat([p["at"] for p in parts], n) + place
+                    found.append(np.stack([np.full(len(at), id), at, place, Hashed(units(text)).runs(at, at + size).view(np.int64)]))
+                yield pd.DataFrame(dict(zip(("id", "at", "place", "window"), np.concatenate(found, axis=1))))
 
     single = stored(texts.join(rest, "id").mapInPandas(windows, "id long, at long, place long, window long"))
     known = stored(single.groupBy("window").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).filter("copies > 1"))
