@@ -9,6 +9,8 @@ group at a time.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -222,25 +224,60 @@ def _lof_blocked(points: DataFrame, cols, k_max: int, contamination: float, bloc
 
 # --- one-class SVM ----------------------------------------------------------
 
+class KernelRows:
+    """Rows of an RBF kernel matrix, computed when asked for.
+
+    The rows used last are kept, up to `budget` bytes, so memory grows with
+    the number of points and never with its square.
+    """
+
+    def __init__(self, x: np.ndarray, gamma: float, budget: int = 64 << 20):
+        self.x, self.gamma = x, gamma
+        self.sq = (x * x).sum(axis=1)
+        self.kept: OrderedDict[int, np.ndarray] = OrderedDict()
+        self.most = max(2, budget // (8 * len(x)))
+
+    def block(self, at) -> np.ndarray:
+        far = self.sq[at][:, None] + self.sq[None, :] - 2 * self.x[at] @ self.x.T
+        return np.exp(-self.gamma * np.maximum(far, 0.0))
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        if i in self.kept:
+            self.kept.move_to_end(i)
+        else:
+            if len(self.kept) >= self.most:
+                self.kept.popitem(last=False)
+            self.kept[i] = self.block([i])[0]
+        return self.kept[i]
+
+    def times(self, alpha: np.ndarray, rows: int = 64) -> np.ndarray:
+        """The matrix times `alpha`, a few rows at a time."""
+        out, used = np.zeros(len(self.x)), np.flatnonzero(alpha)
+        for start in range(0, len(used), rows):
+            at = used[start:start + rows]
+            out += alpha[at] @ self.block(at)
+        return out
+
+
 def ocsvm_dual(x: np.ndarray, nu: float = 0.05, tol: float = 1e-7, max_iter: int = 200000):
     """Solve min 1/2 a'Ka, 0 <= a <= 1, sum(a) = nu*n with an RBF kernel by
     sequential minimal optimisation with second-order pair selection.
 
-    Returns (alpha, rho, gamma).
+    Returns (alpha, rho, gamma, K alpha). Raises when `max_iter` steps, or
+    twenty per cell where that is more, do not reach the tolerance.
     """
     n, d = x.shape
     var = x.var()
     gamma = 1.0 / (d * var) if var > 0 else 1.0
-    sq = (x * x).sum(axis=1)
-    kern = np.exp(-gamma * np.maximum(sq[:, None] + sq[None, :] - 2 * x @ x.T, 0.0))
+    kern = KernelRows(x, gamma)
     total = nu * n
     alpha = np.zeros(n)
     full = int(np.floor(total))
     alpha[:full] = 1.0
     if full < n:
         alpha[full] = total - full
-    grad = kern @ alpha
-    diag = np.diag(kern)
+    grad = kern.times(alpha)
+    max_iter = max(max_iter, 20 * n)
     for _ in range(max_iter):
         up = alpha < 1.0 - 1e-12
         low = alpha > 1e-12
@@ -253,17 +290,16 @@ def ocsvm_dual(x: np.ndarray, nu: float = 0.05, tol: float = 1e-7, max_iter: int
         if m_up - m_low < tol:
             break
         b = m_up - neg
-        a = np.maximum(diag[i] + diag - 2 * kern[i], 1e-12)
+        a = np.maximum(2 - 2 * kern[i], 1e-12)
         cand = low & (neg < m_up)
         j = int(np.argmin(np.where(cand, -(b * b) / a, np.inf)))
-        quad = max(diag[i] + diag[j] - 2 * kern[i, j], 1e-12)
-        step = (grad[j] - grad[i]) / quad
+        step = (grad[j] - grad[i]) / a[j]
         step = min(step, 1.0 - alpha[i], alpha[j])
         if step <= 0:
             break
         alpha[i] += step
         alpha[j] -= step
-        grad += step * (kern[:, i] - kern[:, j])
+        grad += step * (kern[i] - kern[j])
     else:
         raise RuntimeError(f"the one-class SVM of {n} cells has not converged after {max_iter} steps")
     free = (alpha > 1e-12) & (alpha < 1.0 - 1e-12)
