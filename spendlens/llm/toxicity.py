@@ -32,8 +32,6 @@ MIN_TEXTS, MIN_RATIO = 4, 20.0
 # Letters of the word beginnings that are learned too: inflected and compound words often share only these.
 BEGINNINGS = (5, 6, 7)
 CACHED_WORDS = 400_000
-# Longer words are compressed as they are.
-LONG_WORD = 60
 _EDGE = b".,;:!?|*$%&#<>()[]\"'-"
 
 
@@ -49,8 +47,11 @@ def beginnings(found: set[bytes]) -> set[bytes]:
 
 def spelled(word: bytes) -> bytes:
     """Four bytes for every beginning of the word, the whole word with its end last."""
-    word += b" "
-    return b"".join(xxhash.xxh32_digest(word[:n]) for n in range(1, len(word) + 1))
+    so_far, codes = xxhash.xxh32(), []
+    for letter in word + b" ":
+        so_far.update(bytes((letter,)))
+        codes.append(so_far.digest())
+    return b"".join(codes)
 
 
 class CompressionDistance(dict):
@@ -70,7 +71,7 @@ class CompressionDistance(dict):
     def __missing__(self, word: bytes) -> bool:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        window = spelled(word) if len(word) <= LONG_WORD else word
+        window = spelled(word)
         toxic, ordinary = (len(tool.compress(window)) for tool in self.tools)
         near = self[word] = (ordinary - toxic) / len(window) >= NEAR
         return near

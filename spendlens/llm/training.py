@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows taken of each class, and the text of one row that a fit looks at most. Scores always use whole texts.
+# Rows taken of each class, and the bytes that their whole texts may have together.
 SAMPLE_PER_CLASS = 2000
-SAMPLE_CHARS = 20_000
+SAMPLE_BYTES = 32 << 20
 
 
 def held_out(id: Column, folds: int, fold: int) -> Column:
@@ -17,10 +17,11 @@ def held_out(id: Column, folds: int, fold: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, unseen: Column) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Texts, labels and weights of at most `SAMPLE_PER_CLASS` distinct texts of each class.
+    """Whole texts, labels and weights of at most `SAMPLE_PER_CLASS` distinct texts of each class.
 
     Rows are picked by a hash of their id, so the sample depends neither on
-    their order nor on the table's layout. Weights restore the share that each
+    their order nor on the table's layout. A text that does not fit into what
+    is left of `SAMPLE_BYTES` is passed over, never cut. Weights restore the share that each
     class has among all labelled rows. Rows in `unseen` never take part.
     """
     usable = labels.filter(~unseen & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
@@ -29,8 +30,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, unseen:
     for value in (0, 1):
         rows = usable.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
         picked = rows if picked is None else picked.union(rows)
-    rows = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).filter("text <> ''")
-    rows = rows.join(F.broadcast(picked), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
+    texts = documents.select("doc_id", "text").filter("text <> ''")
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(picked), "doc_id")
+    chosen, room = [], [SAMPLE_BYTES, SAMPLE_BYTES]
+    for row in sizes.orderBy(F.xxhash64("doc_id"), "doc_id", "size", "label").collect():
+        if row["size"] <= room[row["label"]]:
+            room[row["label"]] -= row["size"]
+            chosen.append((row["doc_id"], row["label"], row["size"]))
+    # Rows that share an id may differ in size; only those that were counted take part.
+    chosen = documents.sparkSession.createDataFrame(chosen, sizes.select("doc_id", "label", "size").schema).distinct()
+    rows = texts.withColumn("size", F.octet_length("text")).join(F.broadcast(chosen), ["doc_id", "size"])
+    rows = rows.groupBy("text").agg(F.max("label").alias("label"))
     found = sorted((r["text"], r["label"]) for r in rows.collect())
     y = np.array([value for _, value in found], np.int64)
     share = np.array([counts.get(0, 0), counts.get(1, 0)]) / np.maximum(np.bincount(y, minlength=2), 1)
