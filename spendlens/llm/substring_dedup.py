@@ -1,8 +1,9 @@
 """Removal of word passages that an earlier document already holds.
 
-Documents are joined on winnowed anchors, matches are extended both ways, and
-the maximal repeats of at least thirteen words are cut out everywhere but in
-the document with the smallest id. `spendlens.llm.repeats` does the search.
+Documents are joined on winnowed anchors. The text around a shared anchor is
+compared by hashes of whole blocks, and of single windows where blocks differ.
+Every repeat of at least thirteen words is cut out everywhere but in the
+document with the smallest id. `spendlens.llm.repeats` does the search.
 """
 
 from __future__ import annotations
