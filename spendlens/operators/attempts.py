@@ -45,27 +45,6 @@ def limiter_of(route: Column, rules: Mapping = DEFAULT_RULES) -> Column:
     return out
 
 
-class OpenWindow:
-    """The window a client stands in: its start (None before the first event) and the events in it so far."""
-
-    def __init__(self, length: int, start: int | None = None, count: int = 0):
-        self.length, self.start, self.count = length, start, count
-
-    def number(self, ts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Window start and position of further events, given in order."""
-        starts, positions = np.empty(len(ts), np.int64), np.empty(len(ts), np.int64)
-        at = 0
-        while at < len(ts):
-            if self.start is None or ts[at] >= self.start + self.length:
-                self.start, self.count = int(ts[at]), 0
-            end = at + int(np.searchsorted(ts[at:], self.start + self.length, side="left"))
-            starts[at:end] = self.start
-            positions[at:end] = self.count + np.arange(1, end - at + 1)
-            self.count += end - at
-            at = end
-        return starts, positions
-
-
 class _WindowScanner:
     """Ordered scan over rows sorted by (client_ip, limiter, ts, event_id).
 
